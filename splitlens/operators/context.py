@@ -29,10 +29,13 @@ class Analysis:
     windows: DataFrame
     first_day: dt.date
     last_day: dt.date
+    shared: bool = False
     _memo: dict = field(default_factory=dict)
 
     @classmethod
-    def build(cls, sources: Sources, windows: DataFrame) -> "Analysis":
+    def build(cls, sources: Sources, windows: DataFrame, shared: bool = False) -> "Analysis":
+        """Analysis of ``windows``; with ``shared`` the intermediates used by
+        several metrics (attributions, first visits) are materialised once."""
         windows = windows.select(
             F.col("experiment_id").cast("string"),
             F.col("start_date").cast("date"),
@@ -42,7 +45,7 @@ class Analysis:
         lo, hi = windows.agg(F.min("start_date"), F.max("end_date")).first()
         if lo is None:
             lo = hi = dt.date(1970, 1, 1)
-        return cls(sources=sources, windows=windows, first_day=lo, last_day=hi)
+        return cls(sources=sources, windows=windows, first_day=lo, last_day=hi, shared=shared)
 
     @property
     def spark(self):
@@ -58,7 +61,12 @@ class Analysis:
         return self.sources.scan(name, None if history else self.first_day, end)
 
     def memo(self, key, build):
-        """Build a shared intermediate once per analysis."""
+        """Build a shared intermediate once per analysis (and materialise it
+        when the analysis serves several metrics)."""
         if key not in self._memo:
-            self._memo[key] = build()
+            df = build()
+            if self.shared:
+                from splitlens.runtime import materialize
+                df = materialize(df)
+            self._memo[key] = df
         return self._memo[key]

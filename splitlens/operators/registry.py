@@ -128,8 +128,9 @@ def build_metric(ctx: Analysis, key: str) -> DataFrame:
     return spec(key).build(ctx)
 
 
-def project_rows(key: str, out: DataFrame) -> DataFrame:
-    """Project one metric's output to the long metric-row layout."""
+def project_rows(key: str, out: DataFrame, extra: list[str] = ()) -> DataFrame:
+    """Project one metric's output to the long metric-row layout (plus the
+    ``extra`` columns of ``out``)."""
     m = spec(key)
     segment = F.col(m.segment) if m.segment else F.lit(None).cast("string")
     cohort = F.col("cohort_day") if m.cohort else F.lit(None).cast("int")
@@ -138,13 +139,21 @@ def project_rows(key: str, out: DataFrame) -> DataFrame:
         F.col("variation_id"), F.col("event_date"), segment.cast("string").alias("segment"),
         cohort.cast("int").alias("cohort_day"), F.col(m.value).cast("double").alias("value"),
         F.col(m.numerator).cast("double").alias("numerator"),
-        F.col(m.denominator).cast("long").alias("denominator"))
+        F.col(m.denominator).cast("long").alias("denominator"), *[F.col(c) for c in extra])
 
 
 def metric_rows(ctx: Analysis, keys: list[str] | None = None) -> DataFrame:
-    """Long rows of every metric in ``keys`` (default all 36)."""
+    """Long rows of every metric in ``keys`` (default all 36).
+
+    With several keys each metric is computed and materialised on its own and
+    the small results are unioned: one plan per metric instead of one plan
+    holding every metric's joins.
+    """
     keys = list(METRICS) if keys is None else keys
-    frames = [project_rows(k, build_metric(ctx, k)) for k in keys]
+    if len(keys) == 1:
+        return project_rows(keys[0], build_metric(ctx, keys[0]))
+    from splitlens.runtime import materialize
+    frames = [materialize(project_rows(k, build_metric(ctx, k))) for k in keys]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
