@@ -27,15 +27,20 @@ def _floor_div(a: Column, b: Column) -> Column:
     return ((a - F.pmod(a, b)) / b).cast("long")
 
 
-def round_ratio_int(x: Column, y: Column, places: int) -> Column:
-    """Half-up rounding of ``x / y`` for exact integers x, y; NULL if y is 0
-    or either side is NULL."""
+def rounded_units(x: Column, y: Column, places: int) -> Column:
+    """``x / y`` rounded half up to ``places``, as an exact integer count of
+    10^-places units (a LONG); NULL if y is 0 or either side is NULL."""
     x, y = x.cast(WIDE), y.cast(WIDE)
     ax, ay = F.abs(x), F.abs(y)
     q = _floor_div(ax * F.lit(2 * 10 ** places) + ay, ay * F.lit(2))
-    sign = F.when((x < 0) != (y < 0), F.lit(-1.0)).otherwise(F.lit(1.0))
-    value = sign * (q.cast("double") / F.lit(float(10 ** places)))
-    return F.when(y != 0, value)
+    signed = F.when((x < 0) != (y < 0), -q).otherwise(q)
+    return F.when(y != 0, signed)
+
+
+def round_ratio_int(x: Column, y: Column, places: int) -> Column:
+    """Half-up rounding of ``x / y`` for exact integers x, y, as a DOUBLE;
+    NULL if y is 0 or either side is NULL."""
+    return rounded_units(x, y, places).cast("double") / F.lit(float(10 ** places))
 
 
 def round_ratio(num: Column, den: Column, places: int, num_scale: int = 0,
@@ -55,6 +60,3 @@ def round_value(value: Column, places: int, scale: int) -> Column:
     """Half-up rounding of an exact decimal ``value`` to ``places``."""
     return round_ratio(value, F.lit(1), places, num_scale=scale)
 
-
-def zero_if_null(value: Column, places: int | None = None) -> Column:
-    return F.coalesce(value, F.lit(0.0))

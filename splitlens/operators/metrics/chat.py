@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splitlens.functions.numeric import round_ratio, round_ratio_int
+from splitlens.functions.numeric import round_ratio, round_ratio_int, rounded_units
 from splitlens.operators.context import Analysis
 from splitlens.operators.metrics.common import (ARM_DAY, big, count_if, daily_arm, dbl, events,
                                                 sum_if, user_arm, user_days, with_new_flag)
@@ -159,8 +159,7 @@ def avg_time_spent(ctx: Analysis) -> DataFrame:
     per_user = (events(ctx, "sessions").groupBy("user_id", "event_date")
                 .agg(F.coalesce(F.sum("duration"), F.lit(0)).alias("ms")))
     # Minutes in hundredths, rounded half up: exact integers from here on.
-    per_user = per_user.withColumn(
-        "cmin", (round_ratio_int(F.col("ms"), F.lit(60000), 2) * 100).cast("long"))
+    per_user = per_user.withColumn("cmin", rounded_units(F.col("ms"), F.lit(60000), 2))
     joined = att.join(per_user, ["user_id", "event_date"])
     new = F.col("is_new")
     out = (joined.groupBy(*ARM_DAY)
