@@ -232,6 +232,12 @@ def results_publish_job(spark: SparkSession, data_dir: str, snapshot_path: str,
                       "variation_id", "event_date", "value", "numerator", "denominator"))))
                        .alias("result_json"))
                   .withColumn("query_type", F.lit("trend")))
+    # Every metric with stored rows in the window gets both results, even when
+    # all its values are NULL and the summary is empty.
+    present = _window_rows(snaps, windows).select(*group).distinct()
+    bayes = (present.join(bayes.drop("query_type"), group, "left")
+             .withColumn("result_json", F.coalesce(F.col("result_json"), F.lit("[]")))
+             .withColumn("query_type", F.lit("bayesian")))
     new_rows = (_with_window(bayes.unionByName(trend_json), windows)
                 .withColumn("updated_at", F.lit(run_time).cast("timestamp"))
                 .select(*RESULT_COLUMNS))
