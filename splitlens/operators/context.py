@@ -9,10 +9,12 @@ they are broadcast to every join that needs them.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from splitlens.sources.tables import Sources
 
@@ -20,6 +22,10 @@ from splitlens.sources.tables import Sources
 # farthest).
 MAX_LOOKAHEAD_DAYS = 15
 
+WINDOW_SCHEMA = T.StructType([T.StructField("experiment_id", T.StringType()),
+                              T.StructField("start_date", T.DateType()),
+                              T.StructField("end_date", T.DateType())])
+
 
 @dataclass
 class Analysis:
@@ -31,6 +37,7 @@ class Analysis:
     last_day: dt.date
     shared: bool = False
     _memo: dict = field(default_factory=dict)
+    _lock: threading.RLock = field(default_factory=threading.RLock)
 
     @classmethod
     def build(cls, sources: Sources, windows: DataFrame, shared: bool = False) -> "Analysis":
@@ -41,11 +48,17 @@ class Analysis:
             F.col("start_date").cast("date"),
             F.col("end_date").cast("date"),
         ).where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
-        # Two scalars from a table of one row per experiment.
-        lo, hi = windows.agg(F.min("start_date"), F.max("end_date")).first()
-        if lo is None:
+        # The windows are a dimension of one row per catalogued experiment, so
+        # they are brought to the driver once: every later plan then joins a
+        # small local relation instead of re-reading and re-parsing the
+        # catalogue, and the date bounds for scan pruning come for free.
+        rows = windows.collect()
+        local = sources.spark.createDataFrame(rows, WINDOW_SCHEMA)
+        if rows:
+            lo, hi = min(r["start_date"] for r in rows), max(r["end_date"] for r in rows)
+        else:
             lo = hi = dt.date(1970, 1, 1)
-        return cls(sources=sources, windows=windows, first_day=lo, last_day=hi, shared=shared)
+        return cls(sources=sources, windows=local, first_day=lo, last_day=hi, shared=shared)
 
     @property
     def spark(self):
@@ -60,13 +73,23 @@ class Analysis:
         end = self.last_day + dt.timedelta(days=lookahead_days)
         return self.sources.scan(name, None if history else self.first_day, end)
 
+    def reused(self, df: DataFrame) -> DataFrame:
+        """A frame a metric reads more than once: materialised so its inputs
+        are aggregated once (frames memoised by a shared analysis already
+        are)."""
+        if self.shared:
+            return df
+        from splitlens.runtime import materialize
+        return materialize(df)
+
     def memo(self, key, build):
         """Build a shared intermediate once per analysis (and materialise it
         when the analysis serves several metrics)."""
-        if key not in self._memo:
-            df = build()
-            if self.shared:
-                from splitlens.runtime import materialize
-                df = materialize(df)
-            self._memo[key] = df
-        return self._memo[key]
+        with self._lock:
+            if key not in self._memo:
+                df = build()
+                if self.shared:
+                    from splitlens.runtime import materialize
+                    df = materialize(df)
+                self._memo[key] = df
+            return self._memo[key]

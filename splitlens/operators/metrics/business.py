@@ -7,7 +7,7 @@ rounded half up with exact integer arithmetic (``functions.numeric``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitlens.functions.numeric import round_ratio, round_ratio_int, unscaled
@@ -57,9 +57,8 @@ def arpu(ctx: Analysis) -> DataFrame:
     ads = (ctx.scan("ad_impressions").groupBy("event_date")
            .agg(money_sum(F.col("ad_revenue")).alias("ad_day")))
     arm_day = arm_day.where(F.col("active_users") > 0)
-    totals = (arm_day.groupBy("experiment_id", "event_date")
-              .agg(F.sum("active_users").alias("exp_active")))
-    out = (arm_day.join(totals, ["experiment_id", "event_date"])
+    per_day = Window.partitionBy("experiment_id", "event_date")
+    out = (arm_day.withColumn("exp_active", F.sum("active_users").over(per_day))
            .join(F.broadcast(ads), "event_date", "left")
            .withColumn("ad_day", F.coalesce(F.col("ad_day"), F.lit(0).cast(MONEY))))
     a, t = F.col("active_users"), F.col("exp_active")

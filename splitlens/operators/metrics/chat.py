@@ -76,7 +76,7 @@ def explore_start_chat_rate(ctx: Analysis, source: str = EXPLORE) -> DataFrame:
 def _chat_depth(ctx: Analysis, source: str | None) -> DataFrame:
     """Explore chat counts per arm-day: rows, distinct events (E), users (U),
     bots (P), and E and U of new users."""
-    att = with_new_flag(daily_arm(ctx, "lowest"), ctx)
+    att = ctx.reused(with_new_flag(daily_arm(ctx, "lowest"), ctx))
     chats = events(ctx, "chat_sends")
     if source is not None:
         chats = chats.where(F.col("source") == source)
@@ -180,7 +180,7 @@ def explore_click_rate(ctx: Analysis, source: str = EXPLORE, page: str = "home",
                        tab: str = "Explore") -> DataFrame:
     """Explore clicks per Explore card impression of every ever-assigned user,
     for every day of the window and every arm with attributed users."""
-    att = with_new_flag(user_arm(ctx, "first_date"), ctx, mode="window")
+    att = ctx.reused(with_new_flag(user_arm(ctx, "first_date"), ctx, mode="window"))
     sizes = (att.groupBy("experiment_id", "variation_id", "start_date", "end_date")
              .agg(F.count(F.lit(1)).alias("users"), count_if(F.col("is_new")).alias("new_users")))
     # Arms x days of the window: arms are few and windows are short.

@@ -72,7 +72,7 @@ def new_conversation(ctx: Analysis) -> DataFrame:
     users = chats.select("user_id", "event_date").distinct()
     convs = (chats.where(F.col("conversation_id").isNotNull())
              .select("user_id", "event_date", "conversation_id").distinct())
-    base = att.select("experiment_id", "variation_id", "user_id", "event_date")
+    base = ctx.reused(att.select("experiment_id", "variation_id", "user_id", "event_date"))
     n_users = (base.join(users, ["user_id", "event_date"]).groupBy(*ARM_DAY)
                .agg(F.count(F.lit(1)).alias("users")))
     n_convs = (base.join(convs, ["user_id", "event_date"]).groupBy(*ARM_DAY)

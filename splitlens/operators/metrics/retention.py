@@ -87,8 +87,8 @@ def cumulative_retention(ctx: Analysis) -> DataFrame:
                    F.max(F.when(F.col("rn") == 2, F.col("d"))).alias("f2")))
     users = _first_arm(ctx).join(firsts, "user_id")
     s = F.col("start_date")
-    users = (users.withColumn("f1", F.greatest("f1", s))
-             .withColumn("f2", F.when(F.col("f2").isNotNull(), F.greatest("f2", s))))
+    users = ctx.reused(users.withColumn("f1", F.greatest("f1", s))
+                       .withColumn("f2", F.when(F.col("f2").isNotNull(), F.greatest("f2", s))))
     reg = (users.groupBy("experiment_id", "variation_id", F.col("f1").alias("event_date"))
            .agg(F.count(F.lit(1)).alias("reg")))
     ret = (users.where(F.col("f2").isNotNull())
@@ -119,9 +119,9 @@ def cumulative_ltv(ctx: Analysis) -> DataFrame:
     att = user_arm(ctx, "first_date_to_end")
     sess = events(ctx, "sessions").select("user_id", "event_date").distinct()
     revenue = A.user_day_revenue(events(ctx, "purchases"), events(ctx, "ad_impressions"))
-    joined = (att.join(sess, "user_id").where(in_window())
-              .join(revenue.select("user_id", "event_date", "total_revenue"),
-                    ["user_id", "event_date"], "left"))
+    joined = ctx.reused(att.join(sess, "user_id").where(in_window())
+                        .join(revenue.select("user_id", "event_date", "total_revenue"),
+                              ["user_id", "event_date"], "left"))
     daily = (joined.groupBy(*ARM_DAY)
              .agg(F.coalesce(F.sum("total_revenue"), F.lit(0).cast(MONEY)).alias("rev")))
     daily = (daily.join(_first_session_counts(joined), ARM_DAY, "left")
@@ -138,7 +138,7 @@ def cumulative_lt(ctx: Analysis) -> DataFrame:
     att = user_arm(ctx, "first_date_in_window")
     sess = (events(ctx, "sessions").groupBy("user_id", "event_date")
             .agg(F.coalesce(F.sum("duration"), F.lit(0)).alias("ms")))
-    joined = att.join(sess, "user_id").where(in_window())
+    joined = ctx.reused(att.join(sess, "user_id").where(in_window()))
     daily = joined.groupBy(*ARM_DAY).agg(F.sum("ms").alias("ms"))
     daily = (daily.join(_first_session_counts(joined), ARM_DAY, "left")
              .na.fill(0, ["new_users"]))
@@ -159,7 +159,7 @@ def _cohort_columns(df: DataFrame) -> list[Column]:
 def cohort_arpu(ctx: Analysis) -> DataFrame:
     """Running revenue per member of the cohort assigned by the end of the
     window's first day, on each day a member has revenue rows."""
-    cohort = user_arm(ctx, "first_before_day2")
+    cohort = ctx.reused(user_arm(ctx, "first_before_day2"))
     sizes = (cohort.groupBy("experiment_id", "variation_id")
              .agg(F.count(F.lit(1)).alias("members")))
     revenue = A.user_day_revenue(events(ctx, "purchases"), events(ctx, "ad_impressions"))
@@ -177,8 +177,8 @@ def _first_day_cohort(ctx: Analysis) -> DataFrame:
     exposure's arm."""
     active = (events(ctx, "active_users").where(_real_user())
               .select("user_id", F.col("active_date").alias("d")).distinct())
-    return (_first_arm(ctx).join(active, "user_id").where(F.col("d") == F.col("start_date"))
-            .drop("d"))
+    return ctx.reused(_first_arm(ctx).join(active, "user_id")
+                      .where(F.col("d") == F.col("start_date")).drop("d"))
 
 
 def cohort_retention_heatmap(ctx: Analysis) -> DataFrame:

@@ -152,8 +152,12 @@ def metric_rows(ctx: Analysis, keys: list[str] | None = None) -> DataFrame:
     keys = list(METRICS) if keys is None else keys
     if len(keys) == 1:
         return project_rows(keys[0], build_metric(ctx, keys[0]))
-    from splitlens.runtime import materialize
-    frames = [materialize(project_rows(k, build_metric(ctx, k))) for k in keys]
+    from splitlens.runtime import materialize, run_each
+    frames = []
+    for key, frame, exc in run_each(keys, lambda k: materialize(project_rows(k, build_metric(ctx, k)))):
+        if exc is not None:
+            raise exc
+        frames.append(frame)
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

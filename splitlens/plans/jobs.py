@@ -27,7 +27,7 @@ from splitlens.operators.registry import (HEATMAP_METRICS, METRIC_ROW_COLUMNS, S
                                           build_metric, project_rows, spec)
 from splitlens.plans import stats as S
 from splitlens.plans import trends as TR
-from splitlens.runtime import materialize, run_folder
+from splitlens.runtime import materialize, run_each, run_folder
 from splitlens.sources.catalog import running_experiments
 from splitlens.sources.tables import Sources
 
@@ -127,14 +127,16 @@ def snapshot_rows(ctx: Analysis, keys=SNAPSHOT_METRICS, run_time: dt.datetime |
     window, run time and the metric's full output row as JSON. A NULL arm is
     stored as 'default'. Returns the rows and the (metric, error) failures."""
     run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    def one(key):
+        out = build_metric(ctx, key)
+        payload = F.to_json(F.struct(*[F.col(c) for c in out.columns]))
+        return materialize(project_rows(key, out.withColumn("_json", payload), extra=["_json"]))
+
     frames, failed = [], []
-    for key in keys:
-        try:
-            out = build_metric(ctx, key)
-            payload = F.to_json(F.struct(*[F.col(c) for c in out.columns]))
-            rows = project_rows(key, out.withColumn("_json", payload), extra=["_json"])
-            frames.append(materialize(rows))
-        except Exception as exc:  # record the failure, keep the other metrics
+    for key, frame, exc in run_each(keys, one):
+        if exc is None:
+            frames.append(frame)
+        else:
             log.warning("snapshot of %s failed: %s", key, exc)
             failed.append((key, str(exc)[:500]))
     if not frames:

@@ -20,7 +20,7 @@ from splitlens.operators.registry import (CATEGORIES, METRIC_ROW_COLUMNS, METRIC
                                           metric_keys, project_rows, spec)
 from splitlens.plans import stats as S
 from splitlens.plans import trends as TR
-from splitlens.runtime import materialize
+from splitlens.runtime import materialize, run_each
 
 log = logging.getLogger(__name__)
 
@@ -32,10 +32,11 @@ def metric_rows_checked(ctx: Analysis, keys: list[str]) -> tuple[DataFrame | Non
     """Long rows of ``keys``, each metric computed and materialised on its
     own; returns the union of the metrics that succeeded and the failed keys."""
     frames, failed = [], []
-    for key in keys:
-        try:
-            frames.append(materialize(project_rows(key, build_metric(ctx, key))))
-        except Exception as exc:  # a metric's failure must not stop the others
+    done = run_each(keys, lambda k: materialize(project_rows(k, build_metric(ctx, k))))
+    for key, frame, exc in done:
+        if exc is None:
+            frames.append(frame)
+        else:
             log.warning("metric %s failed: %s", key, exc)
             failed.append(key)
     if not frames:

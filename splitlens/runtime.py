@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -88,3 +89,24 @@ def materialize(df: DataFrame) -> DataFrame:
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
+
+
+def run_each(keys, work, max_parallel: int = 8) -> list:
+    """Run ``work(key)`` for every key, several Spark jobs at a time.
+
+    Each call plans and runs its own jobs; submitting them from a few threads
+    overlaps the driver-side planning of one with the execution of another.
+    Returns ``(key, result, error)`` in key order; a failure does not stop
+    the others.
+    """
+    def guarded(key):
+        try:
+            return key, work(key), None
+        except Exception as exc:  # reported to the caller, the rest go on
+            return key, None, exc
+
+    keys = list(keys)
+    if not keys:
+        return []
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(keys)))) as pool:
+        return list(pool.map(guarded, keys))
