@@ -88,7 +88,9 @@ def _replace_partitions(spark: SparkSession, merged: DataFrame, path: str,
                         partitions: list[str], kind: str) -> None:
     staging = run_folder(spark, kind)
     merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging).select(*merged.columns)
+    # One task per table partition: each task keeps a single file open and
+    # every touched partition is rewritten as one file.
+    staged = spark.read.parquet(staging).select(*merged.columns).repartition(*partitions)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partitions).parquet(path))
     _remove_own(spark, staging)

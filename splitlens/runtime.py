@@ -91,7 +91,7 @@ def materialize(df: DataFrame) -> DataFrame:
     return out
 
 
-def run_each(keys, work, max_parallel: int = 8) -> list:
+def run_each(keys, work, max_parallel: int = 1) -> list:
     """Run ``work(key)`` for every key, several Spark jobs at a time.
 
     Each call plans and runs its own jobs; submitting them from a few threads
