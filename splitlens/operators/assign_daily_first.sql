@@ -1,5 +1,5 @@
 {windows}
-SELECT experiment_id, user_id, event_date, variation_id FROM (
+SELECT experiment_id, user_id, variation_id, event_date FROM (
     SELECT a.experiment_id, a.user_id, a.event_date, a.variation_id,
            row_number() OVER (PARTITION BY a.experiment_id, a.user_id, a.event_date
                               ORDER BY a.timestamp_assigned, a.variation_id) AS rn

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 KEY = ["experiment_id", "user_id"]
 DAY_KEY = ["experiment_id", "user_id", "event_date"]
+DAILY_COLUMNS = ["experiment_id", "user_id", "variation_id", "event_date"]
 EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
@@ -73,19 +74,20 @@ def assign_last_date(assignments: DataFrame, windows: DataFrame) -> DataFrame:
 def assign_daily_first(assignments: DataFrame, windows: DataFrame) -> DataFrame:
     """Per user and exposure day, the arm of that day's earliest exposure."""
     rows = scoped(assignments, windows, need_ts=True)
-    return _pick(rows, DAY_KEY, F.col("timestamp_assigned"))
+    return _pick(rows, DAY_KEY, F.col("timestamp_assigned")).select(*DAILY_COLUMNS)
 
 
 def assign_daily_last(assignments: DataFrame, windows: DataFrame) -> DataFrame:
     """Per user and exposure day, the arm of that day's latest exposure."""
     rows = scoped(assignments, windows, need_ts=True)
-    return _pick(rows, DAY_KEY, -_micros(F.col("timestamp_assigned")))
+    return _pick(rows, DAY_KEY, -_micros(F.col("timestamp_assigned"))).select(*DAILY_COLUMNS)
 
 
 def assign_daily_lowest(assignments: DataFrame, windows: DataFrame) -> DataFrame:
     """Per user and exposure day, the lowest arm exposed that day."""
     rows = scoped(assignments, windows)
-    return rows.groupBy(*DAY_KEY).agg(F.min("variation_id").alias("variation_id"))
+    return (rows.groupBy(*DAY_KEY).agg(F.min("variation_id").alias("variation_id"))
+            .select(*DAILY_COLUMNS))
 
 
 def assign_arm_exposure(assignments: DataFrame, windows: DataFrame) -> DataFrame:
@@ -107,7 +109,7 @@ def assign_daily_all(assignments: DataFrame, windows: DataFrame,
     rows = scoped(assignments, windows)
     if in_window:
         rows = rows.where(F.col("event_date").between(F.col("start_date"), F.col("end_date")))
-    return rows.select("experiment_id", "user_id", "variation_id", "event_date").distinct()
+    return rows.select(*DAILY_COLUMNS).distinct()
 
 
 def first_visit_days(first_visits: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from splitlens.operators import attribution as A
 from splitlens.operators.context import Analysis
 from splitlens.operators.metrics.common import (ARM_DAY, MONEY, big, count_if, daily_arm, dbl,
                                                 events, first_days, in_window, money_sum,
-                                                paid_orders, user_arm, user_days)
+                                                paid_orders, session_days, user_arm)
 
 
 def _order_days(ctx: Analysis, lookahead_days: int = 0, types=A.PAID_TYPES) -> DataFrame:
@@ -46,7 +46,7 @@ def arpu(ctx: Analysis) -> DataFrame:
     """Revenue per active user; the day's whole-app ad revenue is shared
     among arms by their share of the experiment's active users."""
     att = daily_arm(ctx, "lowest")
-    sess = user_days(ctx, "sessions").withColumn("active", F.lit(True))
+    sess = session_days(ctx).select("user_id", "event_date", F.lit(True).alias("active"))
     orders = _order_days(ctx).withColumnRenamed("order_date", "event_date")
     per_user = (att.join(sess, ["user_id", "event_date"], "left")
                 .join(orders, ["user_id", "event_date"], "left"))
@@ -98,7 +98,7 @@ def arppu(ctx: Analysis) -> DataFrame:
 def payment_rate_all(ctx: Analysis) -> DataFrame:
     """Share of active (session that day) attributed users with a paid order."""
     att = daily_arm(ctx, "lowest")
-    sess = user_days(ctx, "sessions")
+    sess = session_days(ctx).select("user_id", "event_date")
     payers = (paid_orders(ctx).select("user_id", "event_date").distinct()
               .withColumn("paid", F.lit(True)))
     joined = (att.join(sess, ["user_id", "event_date"], "left_semi")

@@ -12,24 +12,25 @@ from pyspark.sql import functions as F
 
 from splitlens.functions.numeric import round_ratio, round_ratio_int, rounded_units
 from splitlens.operators.context import Analysis
-from splitlens.operators.metrics.common import (ARM_DAY, big, count_if, daily_arm, dbl, events,
-                                                sum_if, user_arm, user_days, with_new_flag)
+from splitlens.operators.metrics.common import (ARM_DAY, big, chat_items, count_if, daily_arm, dbl,
+                                                session_days, show_items, sum_if, user_arm,
+                                                view_items, with_new_flag)
 
 EXPLORE = "tag:Explore"
 
 
-def _distinct_events_per_user_day(df: DataFrame, name: str = "n") -> DataFrame:
-    """Distinct event ids per user-day (repeated rows count once)."""
-    return (df.select("user_id", "event_date", "event_id").distinct()
-            .groupBy("user_id", "event_date").agg(F.count(F.lit(1)).alias(name)))
+def _events_per_user_day(items: DataFrame, name: str = "n") -> DataFrame:
+    """Distinct event ids per user-day (repeated rows count once) from a
+    shared reduction's per-group counts ``e``."""
+    return items.groupBy("user_id", "event_date").agg(F.sum("e").alias(name))
 
 
 def click_rate(ctx: Analysis) -> DataFrame:
     """Bot clicks per card impression, counting clicks only on user-days that
     saw a card; new users here are first seen anywhere in the window."""
     att = with_new_flag(daily_arm(ctx, "first"), ctx, mode="window")
-    shows = _distinct_events_per_user_day(events(ctx, "card_shows"), "shows")
-    clicks = _distinct_events_per_user_day(events(ctx, "bot_views"), "clicks")
+    shows = _events_per_user_day(show_items(ctx), "shows")
+    clicks = _events_per_user_day(view_items(ctx), "clicks")
     joined = (att.join(shows, ["user_id", "event_date"])
               .join(clicks, ["user_id", "event_date"], "left")
               .withColumn("clicks", F.coalesce(F.col("clicks"), F.lit(0))))
@@ -51,9 +52,9 @@ def explore_start_chat_rate(ctx: Analysis, source: str = EXPLORE) -> DataFrame:
     """Share of users opening a bot from Explore who also chat from Explore
     the same day; a zero denominator gives 0."""
     att = with_new_flag(daily_arm(ctx, "lowest"), ctx)
-    clicked = (events(ctx, "bot_views").where(F.col("source") == source)
+    clicked = (view_items(ctx).where(F.col("source") == source)
                .select("user_id", "event_date").distinct())
-    chatted = (events(ctx, "chat_sends").where(F.col("source") == source)
+    chatted = (chat_items(ctx).where(F.col("source") == source)
                .select("user_id", "event_date").distinct().withColumn("chat", F.lit(True)))
     joined = (att.join(clicked, ["user_id", "event_date"])
               .join(chatted, ["user_id", "event_date"], "left"))
@@ -77,12 +78,11 @@ def _chat_depth(ctx: Analysis, source: str | None) -> DataFrame:
     """Explore chat counts per arm-day: rows, distinct events (E), users (U),
     bots (P), and E and U of new users."""
     att = ctx.reused(with_new_flag(daily_arm(ctx, "lowest"), ctx))
-    chats = events(ctx, "chat_sends")
+    chats = chat_items(ctx)
     if source is not None:
         chats = chats.where(F.col("source") == source)
     per_user = (chats.groupBy("user_id", "event_date")
-                .agg(F.count("event_id").alias("rows"),
-                     F.count_distinct("event_id").alias("e")))
+                .agg(F.sum("rows").alias("rows"), F.sum("e").alias("e")))
     joined = att.join(per_user, ["user_id", "event_date"])
     new = F.col("is_new")
     counts = (joined.groupBy(*ARM_DAY)
@@ -124,9 +124,9 @@ def explore_avg_chat_rounds(ctx: Analysis, source: str | None = EXPLORE) -> Data
                     round_ratio_int(en, un * p, 4).alias("chat_depth_per_user_per_bot_new"))
 
 
-def _distinct_items_per_user(ctx: Analysis, table: str, item: str, rule: str) -> DataFrame:
+def _distinct_items_per_user(ctx: Analysis, items: DataFrame, item: str, rule: str) -> DataFrame:
     att = with_new_flag(daily_arm(ctx, rule), ctx)
-    per_user = (events(ctx, table).groupBy("user_id", "event_date")
+    per_user = (items.groupBy("user_id", "event_date")
                 .agg(F.count_distinct(item).alias("items")))
     joined = att.join(per_user, ["user_id", "event_date"])
     new = F.col("is_new")
@@ -144,20 +144,19 @@ def _distinct_items_per_user(ctx: Analysis, table: str, item: str, rule: str) ->
 
 def first_chat_bot(ctx: Analysis) -> DataFrame:
     """Distinct bots chatted with per chatting user (any entry point)."""
-    return _distinct_items_per_user(ctx, "chat_sends", "prompt_id", "first")
+    return _distinct_items_per_user(ctx, chat_items(ctx), "prompt_id", "first")
 
 
 def avg_click_bots(ctx: Analysis) -> DataFrame:
     """Distinct bots viewed per viewing user (any entry point)."""
-    return _distinct_items_per_user(ctx, "bot_views", "bot_id", "first")
+    return _distinct_items_per_user(ctx, view_items(ctx), "bot_id", "first")
 
 
 def avg_time_spent(ctx: Analysis) -> DataFrame:
     """Minutes in the app per user with a session; each user-day's minutes
     are rounded to 2 places before summing."""
     att = with_new_flag(daily_arm(ctx, "lowest"), ctx)
-    per_user = (events(ctx, "sessions").groupBy("user_id", "event_date")
-                .agg(F.coalesce(F.sum("duration"), F.lit(0)).alias("ms")))
+    per_user = session_days(ctx)
     # Minutes in hundredths, rounded half up: exact integers from here on.
     per_user = per_user.withColumn("cmin", rounded_units(F.col("ms"), F.lit(60000), 2))
     joined = att.join(per_user, ["user_id", "event_date"])
@@ -186,11 +185,10 @@ def explore_click_rate(ctx: Analysis, source: str = EXPLORE, page: str = "home",
     # Arms x days of the window: arms are few and windows are short.
     spine = sizes.withColumn("event_date",
                              F.explode(F.sequence(F.col("start_date"), F.col("end_date"))))
-    shows = _distinct_events_per_user_day(
-        events(ctx, "card_shows").where((F.col("current_page") == page)
-                                        & (F.col("tab_name") == tab)), "shows")
-    clicks = _distinct_events_per_user_day(
-        events(ctx, "bot_views").where(F.col("source") == source), "clicks")
+    shows = _events_per_user_day(
+        show_items(ctx).where((F.col("current_page") == page) & (F.col("tab_name") == tab)),
+        "shows")
+    clicks = _events_per_user_day(view_items(ctx).where(F.col("source") == source), "clicks")
     acts = (shows.join(clicks, ["user_id", "event_date"], "full")
             .na.fill(0, ["shows", "clicks"]))
     joined = att.join(acts, "user_id").where(

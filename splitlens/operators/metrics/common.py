@@ -11,11 +11,13 @@ Every metric works at three grains:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splitlens.operators import attribution as A
-from splitlens.operators.context import Analysis
+from splitlens.operators.context import MAX_LOOKAHEAD_DAYS, Analysis
 
 ARM_DAY = ["experiment_id", "variation_id", "event_date"]
 PAID_TYPES = A.PAID_TYPES
@@ -110,6 +112,73 @@ def user_days(ctx: Analysis, name: str, lookahead_days: int = 0) -> DataFrame:
     return events(ctx, name, lookahead_days).select("user_id", "event_date").distinct()
 
 
+# ------------------------------------------------ shared event reductions
+#
+# Several metrics read the same large event table. Each table is reduced once
+# per analysis to the coarsest grain that still answers every one of them, so
+# a shared analysis (a category or full report) materialises the reduction and
+# scans each large table once instead of once per metric. A single metric
+# reads the same reduction lazily: its filters on grouping columns (a method,
+# an entry point, a page, a date bound) are pushed below the aggregate to the
+# parquet scan. Event ids are counted distinct within each group; every id
+# belongs to exactly one group (repeated rows are copies), so summing the
+# per-group counts gives distinct ids per user-day.
+
+def chat_items(ctx: Analysis) -> DataFrame:
+    """``chat_sends`` per (user_id, event_date, prompt_id, source, method):
+    ``rows`` (rows, repeats included) and ``e`` (distinct event ids)."""
+    def build():
+        return (events(ctx, "chat_sends")
+                .groupBy("user_id", "event_date", "prompt_id", "source", "method")
+                .agg(F.count("event_id").alias("rows"), F.count_distinct("event_id").alias("e")))
+    return ctx.memo(("items", "chat_sends"), build)
+
+
+def view_items(ctx: Analysis) -> DataFrame:
+    """``bot_views`` per (user_id, event_date, bot_id, source): distinct event
+    ids ``e``."""
+    def build():
+        return (events(ctx, "bot_views").groupBy("user_id", "event_date", "bot_id", "source")
+                .agg(F.count_distinct("event_id").alias("e")))
+    return ctx.memo(("items", "bot_views"), build)
+
+
+def show_items(ctx: Analysis) -> DataFrame:
+    """``card_shows`` per (user_id, event_date, current_page, tab_name):
+    distinct event ids ``e``."""
+    def build():
+        return (events(ctx, "card_shows")
+                .groupBy("user_id", "event_date", "current_page", "tab_name")
+                .agg(F.count_distinct("event_id").alias("e")))
+    return ctx.memo(("items", "card_shows"), build)
+
+
+def session_days(ctx: Analysis) -> DataFrame:
+    """``sessions`` per (user_id, event_date): ``ms``, the summed duration
+    (NULL durations add 0)."""
+    def build():
+        return (events(ctx, "sessions").groupBy("user_id", "event_date")
+                .agg(F.coalesce(F.sum("duration"), F.lit(0)).alias("ms")))
+    return ctx.memo(("items", "sessions"), build)
+
+
+def active_days(ctx: Analysis, lookahead_days: int = 0) -> DataFrame:
+    """``active_users`` per (user_id, event_date) up to the last window day
+    plus ``lookahead_days``: ``alive`` when a row of the day has
+    ``keep_alive_flag = 1``.
+
+    The shared reduction covers the longest look-ahead any metric needs; each
+    caller cuts it to its own range.
+    """
+    def build():
+        return (events(ctx, "active_users", MAX_LOOKAHEAD_DAYS)
+                .groupBy("user_id", F.col("active_date").alias("event_date"))
+                .agg(F.coalesce(F.max(F.col("keep_alive_flag") == 1), F.lit(False))
+                     .alias("alive")))
+    end = ctx.last_day + dt.timedelta(days=lookahead_days)
+    return ctx.memo(("items", "active_users"), build).where(F.col("event_date") <= F.lit(end))
+
+
 def count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from splitlens.functions.numeric import round_ratio
 from splitlens.operators.context import Analysis
-from splitlens.operators.metrics.common import ARM_DAY, big, daily_arm, events, in_window, user_arm
+from splitlens.operators.metrics.common import (ARM_DAY, big, chat_items, daily_arm, events,
+                                                in_window, user_arm)
 
 
 def _acting(ctx: Analysis, key: str, per_user_day: DataFrame, att: DataFrame,
@@ -35,7 +36,10 @@ def _distinct_ids(df: DataFrame, col: str = "event_id") -> DataFrame:
 
 
 def _chat_method(ctx: Analysis, method: str) -> DataFrame:
-    return _distinct_ids(events(ctx, "chat_sends").where(F.col("method") == method))
+    """Distinct messages of one method per user-day, from the shared chat
+    reduction."""
+    return (chat_items(ctx).where(F.col("method") == method)
+            .groupBy("user_id", "event_date").agg(F.sum("e").alias("n")))
 
 
 def _app_action(ctx: Analysis, action: str) -> DataFrame:
@@ -68,9 +72,8 @@ def new_conversation(ctx: Analysis) -> DataFrame:
     """Conversations with a message that day (new or not); a user exposed in
     two arms that day counts in both."""
     att = daily_arm(ctx, "all")
-    chats = events(ctx, "chat_sends")
-    users = chats.select("user_id", "event_date").distinct()
-    convs = (chats.where(F.col("conversation_id").isNotNull())
+    users = chat_items(ctx).select("user_id", "event_date").distinct()
+    convs = (events(ctx, "chat_sends").where(F.col("conversation_id").isNotNull())
              .select("user_id", "event_date", "conversation_id").distinct())
     base = ctx.reused(att.select("experiment_id", "variation_id", "user_id", "event_date"))
     n_users = (base.join(users, ["user_id", "event_date"]).groupBy(*ARM_DAY)

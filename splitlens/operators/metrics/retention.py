@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from splitlens.functions.numeric import round_ratio, round_ratio_int
 from splitlens.operators import attribution as A
 from splitlens.operators.context import Analysis
-from splitlens.operators.metrics.common import (ARM_DAY, MONEY, big, count_if, dbl, events,
-                                                first_days, in_window, user_arm)
+from splitlens.operators.metrics.common import (ARM_DAY, MONEY, active_days, big, count_if, dbl,
+                                                events, in_window, session_days, user_arm)
 
 RETENTION_DAYS = (1, 3, 7, 15)
 
@@ -24,11 +24,10 @@ def _real_user(col: str = "user_id") -> Column:
     return F.col(col).isNotNull() & (F.col(col) != "")
 
 
-def _retained_days(ctx: Analysis, lookahead: int, history: bool = False) -> DataFrame:
+def _retained_days(ctx: Analysis, lookahead: int) -> DataFrame:
     """Distinct (user_id, event_date) with a ``keep_alive_flag = 1`` row."""
-    return (ctx.scan("active_users", lookahead, history=history)
-            .where(_real_user() & (F.col("keep_alive_flag") == 1))
-            .select("user_id", F.col("active_date").alias("event_date")).distinct())
+    return (active_days(ctx, lookahead).where(_real_user() & F.col("alive"))
+            .select("user_id", "event_date"))
 
 
 def _retention(ctx: Analysis, base: DataFrame, n: int, base_name: str) -> DataFrame:
@@ -117,7 +116,7 @@ def cumulative_ltv(ctx: Analysis) -> DataFrame:
     """Running revenue per user with a session so far in the window; revenue
     counts only on user-days with a session."""
     att = user_arm(ctx, "first_date_to_end")
-    sess = events(ctx, "sessions").select("user_id", "event_date").distinct()
+    sess = session_days(ctx).select("user_id", "event_date")
     revenue = A.user_day_revenue(events(ctx, "purchases"), events(ctx, "ad_impressions"))
     joined = ctx.reused(att.join(sess, "user_id").where(in_window())
                         .join(revenue.select("user_id", "event_date", "total_revenue"),
@@ -136,8 +135,7 @@ def cumulative_ltv(ctx: Analysis) -> DataFrame:
 def cumulative_lt(ctx: Analysis) -> DataFrame:
     """Running minutes in the app per user seen so far in the window."""
     att = user_arm(ctx, "first_date_in_window")
-    sess = (events(ctx, "sessions").groupBy("user_id", "event_date")
-            .agg(F.coalesce(F.sum("duration"), F.lit(0)).alias("ms")))
+    sess = session_days(ctx)
     joined = ctx.reused(att.join(sess, "user_id").where(in_window()))
     daily = joined.groupBy(*ARM_DAY).agg(F.sum("ms").alias("ms"))
     daily = (daily.join(_first_session_counts(joined), ARM_DAY, "left")
@@ -175,8 +173,8 @@ def cohort_arpu(ctx: Analysis) -> DataFrame:
 def _first_day_cohort(ctx: Analysis) -> DataFrame:
     """Users active (any flag) on the window's first day, in their earliest
     exposure's arm."""
-    active = (events(ctx, "active_users").where(_real_user())
-              .select("user_id", F.col("active_date").alias("d")).distinct())
+    active = (active_days(ctx).where(_real_user())
+              .select("user_id", F.col("event_date").alias("d")))
     return ctx.reused(_first_arm(ctx).join(active, "user_id")
                       .where(F.col("d") == F.col("start_date")).drop("d"))
 
@@ -186,8 +184,7 @@ def cohort_retention_heatmap(ctx: Analysis) -> DataFrame:
     cohort = _first_day_cohort(ctx)
     sizes = (cohort.groupBy("experiment_id", "variation_id")
              .agg(F.count(F.lit(1)).alias("members")))
-    active = (events(ctx, "active_users").where(_real_user())
-              .select("user_id", F.col("active_date").alias("event_date")).distinct())
+    active = active_days(ctx).where(_real_user()).select("user_id", "event_date")
     daily = (cohort.join(active, "user_id").where(in_window())
              .groupBy(*ARM_DAY, "start_date").agg(F.count(F.lit(1)).alias("kept")))
     out = daily.join(sizes, ["experiment_id", "variation_id"])
@@ -200,8 +197,7 @@ def cohort_time_spent_heatmap(ctx: Analysis) -> DataFrame:
     """Minutes in the app per first-day cohort member with a session, per day
     of the window (unrounded)."""
     cohort = _first_day_cohort(ctx)
-    sess = (events(ctx, "sessions").where(_real_user()).groupBy("user_id", "event_date")
-            .agg(F.coalesce(F.sum("duration"), F.lit(0)).alias("ms")))
+    sess = session_days(ctx).where(_real_user())
     daily = (cohort.join(sess, "user_id").where(in_window())
              .groupBy(*ARM_DAY, "start_date")
              .agg(F.sum("ms").alias("ms"), F.count(F.lit(1)).alias("users")))
