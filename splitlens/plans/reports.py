@@ -1,9 +1,9 @@
 """Reports over one or many metrics of the analysed windows.
 
 Multi-metric reports compute each metric's long rows separately and
-materialise them (a reliable checkpoint when the cluster names a checkpoint
-folder), so that a metric that fails is recorded and the others go on, and the
-statistics run as one grouped pass over a small union instead of one huge
+materialise them (a parquet table in the checkpoint folder when the cluster
+names one), so that a metric that fails is recorded and the others go on, and
+the statistics run as one grouped pass over a small union instead of one huge
 plan.
 """
 

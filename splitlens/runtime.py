@@ -10,10 +10,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings every job relies on. Dates and timestamps are interpreted in UTC and
-# the adaptive planner re-plans joins and coalesces small shuffles at runtime.
+# Settings every job relies on. Dates and timestamps are interpreted in UTC,
+# the adaptive planner re-plans joins and coalesces small shuffles at runtime,
+# and concurrent metric jobs of one report share the executors fairly instead
+# of queueing behind each other.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.scheduler.mode": "FAIR",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -76,22 +79,35 @@ def run_folder(spark: SparkSession, kind: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and cut its lineage where the cluster allows it.
 
-    With a checkpoint folder the rows are written there (reliable checkpoint,
-    survives executor loss). Without one the rows are persisted to memory and
-    disk; a lost block is recomputed from lineage.
+    With a checkpoint folder the rows are written there as a parquet table
+    and read back: the write survives executor loss, the table is columnar
+    and compressed, and later readers get column pruning and filter pushdown
+    (a reliable RDD checkpoint would store serialised rows and allow
+    neither). Without a checkpoint folder the rows are persisted to memory
+    and disk; a lost block is recomputed from lineage.
     """
-    if checkpoint_root(df.sparkSession) is None:
-        conf_dir = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+    spark = df.sparkSession
+    if checkpoint_root(spark) is None:
+        conf_dir = spark.conf.get("spark.checkpoint.dir", None)
         if conf_dir:
-            df.sparkSession.sparkContext.setCheckpointDir(conf_dir)
-    if checkpoint_root(df.sparkSession):
-        return df.checkpoint(eager=True)
+            spark.sparkContext.setCheckpointDir(conf_dir)
+    root = checkpoint_root(spark)
+    if root:
+        path = f"{root.rstrip('/')}/splitlens-frames/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
 
 
-def run_each(keys, work, max_parallel: int = 1) -> list:
+# Metric jobs a multi-metric report runs at the same time. Each one is a
+# handful of small stages after the shared reductions, so a few in flight
+# keep the executors busy while the driver plans the next.
+METRIC_PARALLELISM = 4
+
+
+def run_each(keys, work, max_parallel: int = METRIC_PARALLELISM) -> list:
     """Run ``work(key)`` for every key, several Spark jobs at a time.
 
     Each call plans and runs its own jobs; submitting them from a few threads
