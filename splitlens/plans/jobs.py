@@ -154,17 +154,19 @@ def snapshot_rows(ctx: Analysis, keys=SNAPSHOT_METRICS, run_time: dt.datetime |
 
 
 def daily_snapshot_job(spark: SparkSession, data_dir: str, snapshot_path: str, as_of,
-                       run_time: dt.datetime | None = None) -> DataFrame:
-    """Snapshot every non-heatmap metric of each running experiment's current
-    phase and upsert it; returns the per-metric run status."""
+                       run_time: dt.datetime | None = None, keys=SNAPSHOT_METRICS) -> DataFrame:
+    """Snapshot every non-heatmap metric (or the metrics ``keys``) of each
+    running experiment's current phase and upsert it; returns the
+    per-metric run status."""
     run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    keys = list(keys)
     sources = Sources(spark, data_dir)
     windows = running_experiments(sources.table("experiments"), as_of)
     ctx = Analysis.build(sources, windows, shared=True)
-    rows, failed = snapshot_rows(ctx, SNAPSHOT_METRICS, run_time)
+    rows, failed = snapshot_rows(ctx, keys, run_time)
     if rows is not None:
         write_snapshots(spark, rows, snapshot_path)
-    status = [(k, "ok", None) for k in SNAPSHOT_METRICS if k not in dict(failed)]
+    status = [(k, "ok", None) for k in keys if k not in dict(failed)]
     status += [(k, "error", msg) for k, msg in failed]
     return spark.createDataFrame(status, "metric string, status string, message string")
 
