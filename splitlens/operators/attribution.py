@@ -1,11 +1,11 @@
 """Attribution: which arm each user (or user-day) belongs to.
 
-Every rule is a single grouped aggregate keyed by experiment and user (and day
-where the rule is daily). Picking "the arm of the earliest exposure" is written
-as ``min(struct(order_key, arm))``, so ties go to the lowest arm in string
-order, and the aggregate is combined map-side before the shuffle: a user with a
-huge exposure log (a load-test account, say) costs one partial row per task,
-not one task holding all of its rows.
+Every rule is a grouped aggregate keyed by experiment and user (and day where
+the rule is daily). Picking "the arm of the earliest exposure" is written as
+``min(struct(order_key, arm))``, so ties go to the lowest arm in string order.
+It runs after a hash aggregate per (key, arm) that is combined map-side before
+the shuffle: a user with a huge exposure log (a load-test account, say) costs
+one partial row per arm and task, not one task holding all of its rows.
 
 Inputs are the exposure log ``assignments`` and the broadcast ``windows``; only
 experiments named in ``windows`` (matched exactly, case and spaces count) are
@@ -38,8 +38,17 @@ def _micros(ts: Column) -> Column:
 
 
 def _pick(rows: DataFrame, keys: list[str], order: Column) -> DataFrame:
-    best = F.min(F.struct(order.alias("o"), F.col("variation_id").alias("v"))).alias("best")
-    return rows.groupBy(*keys).agg(best).select(*keys, F.col("best.v").alias("variation_id"))
+    """Per ``keys``, the arm with the smallest ``order`` (ties: lowest arm).
+
+    The exposure log is first reduced to one row per key and arm with a hash
+    aggregate of the (fixed-width) order value, combined map-side without a
+    sort; the struct minimum, which Spark can only aggregate by sorting,
+    then runs on those few rows per user. The minimum over arms of (smallest
+    order in the arm, arm) equals the minimum over all rows.
+    """
+    per_arm = (rows.groupBy(*keys, "variation_id").agg(F.min(order).alias("o")))
+    best = F.min(F.struct(F.col("o"), F.col("variation_id").alias("v"))).alias("best")
+    return per_arm.groupBy(*keys).agg(best).select(*keys, F.col("best.v").alias("variation_id"))
 
 
 def assign_first(assignments: DataFrame, windows: DataFrame,
@@ -86,7 +95,10 @@ def assign_daily_last(assignments: DataFrame, windows: DataFrame) -> DataFrame:
 def assign_daily_lowest(assignments: DataFrame, windows: DataFrame) -> DataFrame:
     """Per user and exposure day, the lowest arm exposed that day."""
     rows = scoped(assignments, windows)
-    return (rows.groupBy(*DAY_KEY).agg(F.min("variation_id").alias("variation_id"))
+    # Distinct arms per user-day first (hash aggregate), then the string
+    # minimum over those few rows.
+    arms = rows.select(*DAY_KEY, "variation_id").distinct()
+    return (arms.groupBy(*DAY_KEY).agg(F.min("variation_id").alias("variation_id"))
             .select(*DAILY_COLUMNS))
 
 
