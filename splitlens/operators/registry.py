@@ -145,13 +145,13 @@ def project_rows(key: str, out: DataFrame, extra: list[str] = ()) -> DataFrame:
 def metric_rows(ctx: Analysis, keys: list[str] | None = None) -> DataFrame:
     """Long rows of every metric in ``keys`` (default all 36).
 
-    With several keys each metric is computed and materialised on its own and
-    the small results are unioned: one plan per metric instead of one plan
-    holding every metric's joins.
+    Each metric is computed and materialised on its own and the small results
+    are unioned: one plan per metric instead of one plan holding every
+    metric's joins. The rows are few (one per arm and day), and statistics
+    and trends read them several times, so materialising them keeps every
+    later branch from scanning the event tables again.
     """
     keys = list(METRICS) if keys is None else keys
-    if len(keys) == 1:
-        return project_rows(keys[0], build_metric(ctx, keys[0]))
     from splitlens.runtime import materialize, run_each
     frames = []
     for key, frame, exc in run_each(keys, lambda k: materialize(project_rows(k, build_metric(ctx, k)))):

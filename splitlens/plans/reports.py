@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from splitlens.operators.context import Analysis
 from splitlens.operators.registry import (CATEGORIES, METRIC_ROW_COLUMNS, METRICS, build_metric,
-                                          metric_keys, project_rows, spec)
+                                          metric_keys, metric_rows, project_rows, spec)
 from splitlens.plans import stats as S
 from splitlens.plans import trends as TR
 from splitlens.runtime import materialize, run_each
@@ -100,13 +100,13 @@ def full_report(ctx: Analysis, seed=S.DEFAULT_SEED) -> DataFrame:
 def metric_bayesian_report(ctx: Analysis, metric: str, seed=S.DEFAULT_SEED,
                            control: str | None = None, draws: int = S.DEFAULT_DRAWS) -> DataFrame:
     """One metric from raw events to a verdict per treatment arm."""
-    rows = project_rows(metric, build_metric(ctx, metric))
+    rows = metric_rows(ctx, [metric])
     return S.compare_arms(rows, seed, draws, control)
 
 
 def metric_trend_report(ctx: Analysis, metric: str) -> DataFrame:
     """One metric as aligned daily series per arm (gaps NULL)."""
-    rows = project_rows(metric, build_metric(ctx, metric))
+    rows = metric_rows(ctx, [metric])
     return TR.trend(rows).select(*TR.TREND_COLUMNS)
 
 
@@ -133,8 +133,8 @@ def cohort_report(ctx: Analysis, view: str) -> DataFrame:
     if view not in COHORT_VIEWS:
         raise ValueError(f"unknown view {view!r}; known: {sorted(COHORT_VIEWS)}")
     trend_key, heat_key = COHORT_VIEWS[view]
-    t = TR.trend(project_rows(trend_key, build_metric(ctx, trend_key)))
-    h = TR.cohort_heatmap(project_rows(heat_key, build_metric(ctx, heat_key)))
+    t = TR.trend(metric_rows(ctx, [trend_key]))
+    h = TR.cohort_heatmap(metric_rows(ctx, [heat_key]))
     t = t.select("experiment_id", F.lit("trend").alias("part"), "metric", "variation_id",
                  "event_date", F.lit(None).cast("int").alias("cohort_day"), "value")
     h = h.select("experiment_id", F.lit("heatmap").alias("part"), "metric", "variation_id",

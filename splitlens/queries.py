@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from splitlens.operators import attribution as A
 from splitlens.operators.context import Analysis
-from splitlens.operators.registry import HEATMAP_METRICS, build_metric, metric_rows, project_rows
+from splitlens.operators.registry import HEATMAP_METRICS, build_metric, metric_rows
 from splitlens.plans import jobs as J
 from splitlens.plans import reports as RP
 from splitlens.plans import stats as S
@@ -199,7 +199,9 @@ def metric_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _flagship_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return project_rows(FLAGSHIP_METRIC, build_metric(analysis(spark, data_dir), FLAGSHIP_METRIC))
+    """Materialised long rows of the flagship metric (statistics read them
+    several times)."""
+    return metric_rows(analysis(spark, data_dir), [FLAGSHIP_METRIC])
 
 
 def arm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
