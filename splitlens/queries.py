@@ -186,6 +186,13 @@ def payer_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     return build(analysis(spark, data_dir))
 
 
+def cancel_sub_3day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of subscribers cancelling within three days of the start (the
+    cancel matched on user and order), per arm, start day and country."""
+    from splitlens.operators.metrics.business import cancel_sub_day as build
+    return build(analysis(spark, data_dir), horizon_days=3)
+
+
 def show_click_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     from splitlens.operators.metrics.chat import show_click_rate as build
     return build(analysis(spark, data_dir))
