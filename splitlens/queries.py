@@ -193,6 +193,13 @@ def cancel_sub_3day(spark: SparkSession, data_dir: str) -> DataFrame:
     return build(analysis(spark, data_dir), horizon_days=3)
 
 
+def payment_rate_new_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of new users paying on their first day, per arm and day, on
+    every day of the window (no first-four-days cap)."""
+    from splitlens.operators.metrics.business import payment_rate_new as build
+    return build(analysis(spark, data_dir), first_days_only=False)
+
+
 def show_click_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     from splitlens.operators.metrics.chat import show_click_rate as build
     return build(analysis(spark, data_dir))
