@@ -104,6 +104,18 @@ def metric_bayesian_report(ctx: Analysis, metric: str, seed=S.DEFAULT_SEED,
     return S.compare_arms(rows, seed, draws, control)
 
 
+def all_verdicts_report(ctx: Analysis, category: str | None = None, seed=S.DEFAULT_SEED,
+                        control: str | None = None, draws: int = S.DEFAULT_DRAWS) -> DataFrame:
+    """Every metric of a category (or all 36) compared with control: one
+    verdict row per experiment, metric and treatment arm, from one grouped
+    pass over the metrics' materialised rows. A failing metric is left out
+    (``full_report`` records the failure)."""
+    rows, _ = metric_rows_checked(ctx, metric_keys(category))
+    if rows is None:
+        rows = ctx.spark.createDataFrame([], _row_schema())
+    return S.compare_arms(rows, seed, draws, control)
+
+
 def metric_trend_report(ctx: Analysis, metric: str) -> DataFrame:
     """One metric as aligned daily series per arm (gaps NULL)."""
     rows = metric_rows(ctx, [metric])

@@ -275,6 +275,12 @@ def metric_bayesian_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.metric_bayesian_report(analysis(spark, data_dir), FLAGSHIP_METRIC)
 
 
+def metric_bayesian_report_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts of all 36 metrics for every catalogued experiment's current
+    phase."""
+    return RP.all_verdicts_report(analysis(spark, data_dir, shared=True))
+
+
 def metric_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.metric_trend_report(analysis(spark, data_dir), TREND_METRIC)
 

@@ -11,6 +11,7 @@ import pytest
 
 from splitlens import queries as Q
 from splitlens.operators.registry import METRICS, build_metric, metric_rows, project_rows
+from splitlens.plans import reports as RP
 from tests.conftest import frame_diff
 
 
@@ -23,3 +24,15 @@ def test_shared_rows_equal_single_metric_rows(spark, data_root, folder):
         alone = project_rows(key, build_metric(single_ctx, key)).toPandas()
         got = shared[shared["metric"] == key].reset_index(drop=True)
         assert frame_diff(got, alone) is None, key
+
+
+def test_all_verdicts_equal_single_metric_reports(spark, data_root):
+    data = f"{data_root}/sf0.01"
+    every = Q.metric_bayesian_report_all(spark, data).toPandas()
+    assert set(every["metric"]) <= set(METRICS)
+    ctx = Q.analysis(spark, data)
+    for key in ["aov", "arpu", "cancel_sub_day", "continue", "all_retention_d7", "cohort_arpu"]:
+        alone = RP.metric_bayesian_report(ctx, key).toPandas()
+        got = every[every["metric"] == key].reset_index(drop=True)
+        assert len(alone) > 0, key
+        assert frame_diff(got, alone) is None, key
