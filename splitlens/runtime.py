@@ -7,7 +7,7 @@ import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
+from pyspark import SparkContext, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Dates and timestamps are interpreted in UTC,
@@ -112,17 +112,28 @@ def run_each(keys, work, max_parallel: int = METRIC_PARALLELISM) -> list:
 
     Each call plans and runs its own jobs; submitting them from a few threads
     overlaps the driver-side planning of one with the execution of another.
-    Returns ``(key, result, error)`` in key order; a failure does not stop
-    the others.
+    Each thread submits to its own scheduler pool, so under FAIR scheduling a
+    long metric shares the executors with the short ones instead of holding
+    them first-come first-served. Returns ``(key, result, error)`` in key
+    order; a failure does not stop the others.
     """
-    def guarded(key):
+    keys = list(keys)
+    if not keys:
+        return []
+    workers = max(1, min(max_parallel, len(keys)))
+    sc = SparkContext.getOrCreate() if workers > 1 else None
+
+    def guarded(indexed):
+        i, key = indexed
+        if sc is not None:
+            sc.setLocalProperty("spark.scheduler.pool", f"splitlens-{i % workers}")
         try:
             return key, work(key), None
         except Exception as exc:  # reported to the caller, the rest go on
             return key, None, exc
+        finally:
+            if sc is not None:
+                sc.setLocalProperty("spark.scheduler.pool", None)
 
-    keys = list(keys)
-    if not keys:
-        return []
-    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(keys)))) as pool:
-        return list(pool.map(guarded, keys))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(guarded, enumerate(keys)))
