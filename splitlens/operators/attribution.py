@@ -37,8 +37,10 @@ def _micros(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit(EPOCH_NTZ).cast("timestamp_ntz"), ts)
 
 
-def _pick(rows: DataFrame, keys: list[str], order: Column) -> DataFrame:
-    """Per ``keys``, the arm with the smallest ``order`` (ties: lowest arm).
+def _pick(rows: DataFrame, keys: list[str], order: Column,
+          order_as: str | None = None) -> DataFrame:
+    """Per ``keys``, the arm with the smallest ``order`` (ties: lowest arm),
+    with that smallest order value as column ``order_as`` when named.
 
     The exposure log is first reduced to one row per key and arm with a hash
     aggregate of the (fixed-width) order value, combined map-side without a
@@ -48,17 +50,21 @@ def _pick(rows: DataFrame, keys: list[str], order: Column) -> DataFrame:
     """
     per_arm = (rows.groupBy(*keys, "variation_id").agg(F.min(order).alias("o")))
     best = F.min(F.struct(F.col("o"), F.col("variation_id").alias("v"))).alias("best")
-    return per_arm.groupBy(*keys).agg(best).select(*keys, F.col("best.v").alias("variation_id"))
+    out = per_arm.groupBy(*keys).agg(best)
+    extra = [F.col("best.o").alias(order_as)] if order_as else []
+    return out.select(*keys, F.col("best.v").alias("variation_id"), *extra)
 
 
 def assign_first(assignments: DataFrame, windows: DataFrame,
-                 before: Column | None = None) -> DataFrame:
+                 before: Column | None = None, with_first_ts: bool = False) -> DataFrame:
     """Per user, the arm of the earliest ``timestamp_assigned`` over all
-    history (or over rows with a timestamp before ``before``)."""
+    history (or over rows with a timestamp before ``before``); with
+    ``with_first_ts`` that earliest timestamp too, as ``first_ts``."""
     rows = scoped(assignments, windows, need_ts=True)
     if before is not None:
         rows = rows.where(F.col("timestamp_assigned") < before)
-    return _pick(rows, KEY, F.col("timestamp_assigned"))
+    return _pick(rows, KEY, F.col("timestamp_assigned"),
+                 order_as="first_ts" if with_first_ts else None)
 
 
 def assign_first_date(assignments: DataFrame, windows: DataFrame,

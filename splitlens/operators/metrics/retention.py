@@ -30,7 +30,8 @@ def _retained_days(ctx: Analysis, lookahead: int) -> DataFrame:
             .select("user_id", "event_date"))
 
 
-def _retention(ctx: Analysis, base: DataFrame, n: int, base_name: str) -> DataFrame:
+def _retention(ctx: Analysis, base: DataFrame, n: int, base_name: str,
+               data_end=None) -> DataFrame:
     alive = _retained_days(ctx, n)
     later = (alive.withColumnRenamed("event_date", "back_date")
              .withColumn("back", F.lit(True)))
@@ -38,29 +39,54 @@ def _retention(ctx: Analysis, base: DataFrame, n: int, base_name: str) -> DataFr
               .join(later, ["user_id", "back_date"], "left"))
     out = (joined.groupBy(*ARM_DAY)
            .agg(count_if(F.col("back")).alias("kept"), F.count(F.lit(1)).alias("base")))
-    return out.select(*ARM_DAY,
-                      round_ratio(F.col("kept"), F.col("base"), 4).alias(f"d{n}_retention_rate"),
-                      big("kept").alias(f"d{n}_retained_users"), big("base").alias(base_name))
+    rate, kept = round_ratio(F.col("kept"), F.col("base"), 4), big("kept")
+    if data_end is not None:
+        # Day d + n lies past the data: not yet observable, so unknown.
+        mature = F.date_add(F.col("event_date"), n) <= F.lit(data_end).cast("date")
+        rate, kept = F.when(mature, rate), F.when(mature, kept)
+    return out.select(*ARM_DAY, rate.alias(f"d{n}_retention_rate"),
+                      kept.alias(f"d{n}_retained_users"), big("base").alias(base_name))
+
+
+def _first_arm(ctx: Analysis, after_exposure: bool = False) -> DataFrame:
+    """Arm of each user's earliest exposure; with ``after_exposure`` also
+    ``exposed_on``, the day of that exposure."""
+    if after_exposure:
+        return (user_arm(ctx, "first_with_ts").where(_real_user())
+                .withColumn("exposed_on", F.to_date("first_ts")).drop("first_ts"))
+    return user_arm(ctx, "first").where(_real_user())
 
 
-def _first_arm(ctx: Analysis) -> DataFrame:
-    return user_arm(ctx, "first").where(_real_user())
+def _since_exposure(after_exposure: bool) -> Column:
+    return F.col("event_date") >= F.col("exposed_on") if after_exposure else F.lit(True)
+
 
+def all_retention(ctx: Analysis, n: int, after_exposure: bool = False,
+                  data_end=None) -> DataFrame:
+    """Day-n retention of users active (flag 1) on d, per arm and day.
 
-def all_retention(ctx: Analysis, n: int) -> DataFrame:
-    """Day-n retention of users active (flag 1) on d, per arm and day."""
-    base = (_first_arm(ctx).join(_retained_days(ctx, 0), "user_id").where(in_window())
+    By default a user's active days count from the window start even before
+    their first exposure, and a day whose d + n lies past the data reads as
+    not retained. ``after_exposure`` counts only days on or after the user's
+    first exposure; ``data_end`` (the last day with data) makes the rate and
+    retained count NULL where d + n is after it.
+    """
+    base = (_first_arm(ctx, after_exposure).join(_retained_days(ctx, 0), "user_id")
+            .where(in_window() & _since_exposure(after_exposure))
             .select("experiment_id", "variation_id", "user_id", "event_date"))
-    return _retention(ctx, base, n, "active_users")
+    return _retention(ctx, base, n, "active_users", data_end)
 
 
-def new_retention(ctx: Analysis, n: int) -> DataFrame:
-    """Day-n retention of users whose first visit falls on d."""
+def new_retention(ctx: Analysis, n: int, after_exposure: bool = False,
+                  data_end=None) -> DataFrame:
+    """Day-n retention of users whose first visit falls on d (options as in
+    :func:`all_retention`)."""
     firsts = A.first_visit_days(ctx.sources.table("first_visits").where(_real_user()))
-    base = (_first_arm(ctx).join(firsts, "user_id")
-            .withColumnRenamed("first_day", "event_date").where(in_window())
+    base = (_first_arm(ctx, after_exposure).join(firsts, "user_id")
+            .withColumnRenamed("first_day", "event_date")
+            .where(in_window() & _since_exposure(after_exposure))
             .select("experiment_id", "variation_id", "user_id", "event_date"))
-    return _retention(ctx, base, n, "new_users")
+    return _retention(ctx, base, n, "new_users", data_end)
 
 
 def _running(df: DataFrame, cols: list[str]) -> DataFrame:
