@@ -68,15 +68,18 @@ def assign_first(assignments: DataFrame, windows: DataFrame,
 
 
 def assign_first_date(assignments: DataFrame, windows: DataFrame,
-                      since: Column | None = None, until: Column | None = None) -> DataFrame:
+                      since: Column | None = None, until: Column | None = None,
+                      with_first_day: bool = False) -> DataFrame:
     """Per user, the arm of the earliest exposure day, optionally only over
-    rows with ``since <= event_date <= until``."""
+    rows with ``since <= event_date <= until``; with ``with_first_day`` that
+    day too, as ``exposed_on``."""
     rows = scoped(assignments, windows)
     if since is not None:
         rows = rows.where(F.col("event_date") >= since)
     if until is not None:
         rows = rows.where(F.col("event_date") <= until)
-    return _pick(rows, KEY, F.col("event_date"))
+    return _pick(rows, KEY, F.col("event_date"),
+                 order_as="exposed_on" if with_first_day else None)
 
 
 def assign_last_date(assignments: DataFrame, windows: DataFrame) -> DataFrame:

@@ -176,10 +176,16 @@ def avg_time_spent(ctx: Analysis) -> DataFrame:
 
 
 def explore_click_rate(ctx: Analysis, source: str = EXPLORE, page: str = "home",
-                       tab: str = "Explore") -> DataFrame:
+                       tab: str = "Explore", after_exposure: bool = False) -> DataFrame:
     """Explore clicks per Explore card impression of every ever-assigned user,
-    for every day of the window and every arm with attributed users."""
-    att = ctx.reused(with_new_flag(user_arm(ctx, "first_date"), ctx, mode="window"))
+    for every day of the window and every arm with attributed users.
+
+    By default a user's events count from the window start, even before their
+    first exposure; ``after_exposure`` counts only events on or after the
+    user's earliest exposure day (the per-user counts of users stay as they
+    are)."""
+    rule = "first_date_with_day" if after_exposure else "first_date"
+    att = ctx.reused(with_new_flag(user_arm(ctx, rule), ctx, mode="window"))
     sizes = (att.groupBy("experiment_id", "variation_id", "start_date", "end_date")
              .agg(F.count(F.lit(1)).alias("users"), count_if(F.col("is_new")).alias("new_users")))
     # Arms x days of the window: arms are few and windows are short.
@@ -193,6 +199,8 @@ def explore_click_rate(ctx: Analysis, source: str = EXPLORE, page: str = "home",
             .na.fill(0, ["shows", "clicks"]))
     joined = att.join(acts, "user_id").where(
         F.col("event_date").between(F.col("start_date"), F.col("end_date")))
+    if after_exposure:
+        joined = joined.where(F.col("event_date") >= F.col("exposed_on"))
     new = F.col("is_new")
     daily = (joined.groupBy(*ARM_DAY)
              .agg(F.sum("shows").alias("shows"), F.sum("clicks").alias("clicks"),

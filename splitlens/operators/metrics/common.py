@@ -61,13 +61,15 @@ def user_arm(ctx: Analysis, rule: str) -> DataFrame:
     """Per-user attribution over all history, with the window attached.
 
     ``first`` (earliest timestamp; ``first_with_ts`` adds it as ``first_ts``),
-    ``first_date`` (earliest day),
+    ``first_date`` (earliest day; ``first_date_with_day`` adds it as
+    ``exposed_on``),
     ``last_date`` (latest day, even after the window).
     """
     builders = {
         "first": lambda a, w: A.assign_first(a, w),
         "first_with_ts": lambda a, w: A.assign_first(a, w, with_first_ts=True),
         "first_date": lambda a, w: A.assign_first_date(a, w),
+        "first_date_with_day": lambda a, w: A.assign_first_date(a, w, with_first_day=True),
         "last_date": lambda a, w: A.assign_last_date(a, w),
         "first_date_to_end": lambda a, w: A.assign_first_date(a, w, until=F.col("end_date")),
         "first_date_in_window": lambda a, w: A.assign_first_date(

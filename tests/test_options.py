@@ -1,12 +1,14 @@
 """Opt-in corrections: every row per arm-date in trends, carried-forward
-heatmap cells, and retention counted after exposure or left unknown past the
-data. The defaults are covered by the reference SQL tests."""
+heatmap cells, and retention and Explore click rates counted after exposure
+or left unknown past the data. The defaults are covered by the reference SQL
+tests."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 from splitlens import queries as Q
+from splitlens.operators.metrics import chat as C
 from splitlens.operators.metrics import retention as R
 from splitlens.plans import reports as RP
 from splitlens.plans import trends as TR
@@ -90,3 +92,25 @@ def test_retention_after_exposure_matches_sql(spark, data_root):
         assert frame_diff(got, want) is None, folder
         plain = R.all_retention(Q.analysis(spark, data), 3).toPandas()
         assert got["active_users"].sum() <= plain["active_users"].sum()
+
+
+def test_explore_click_rate_after_exposure_matches_sql(spark, data_root):
+    # The default query's SQL, counting only events on or after the user's
+    # earliest exposure day.
+    sql = reference_sql("explore_click_rate")
+    steps = [
+        ("SELECT experiment_id, user_id, variation_id, start_date, end_date FROM (",
+         "SELECT experiment_id, user_id, variation_id, start_date, end_date, exposed_on FROM ("),
+        ("SELECT a.experiment_id, a.user_id, a.variation_id, w.start_date, w.end_date,",
+         "SELECT a.experiment_id, a.user_id, a.variation_id, w.start_date, w.end_date, "
+         "a.event_date AS exposed_on,"),
+        ("WHERE x.event_date BETWEEN u.start_date AND u.end_date",
+         "WHERE x.event_date BETWEEN u.start_date AND u.end_date AND x.event_date >= u.exposed_on"),
+    ]
+    for old, new in steps:
+        assert old in sql
+        sql = sql.replace(old, new)
+    for folder in ("sf0.01", "odd"):
+        data = f"{data_root}/{folder}"
+        got = C.explore_click_rate(Q.analysis(spark, data), after_exposure=True).toPandas()
+        assert frame_diff(got, duck_query(data, sql)) is None, folder
