@@ -1,4 +1,4 @@
-"""Structured Streaming drivers of the batch jobs."""
+"""Structured Streaming triggers of the batch jobs."""
 
 from splitlens.streaming.refresh import snapshot_refresh
 
