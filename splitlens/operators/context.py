@@ -38,6 +38,7 @@ class Analysis:
     shared: bool = False
     _memo: dict = field(default_factory=dict)
     _lock: threading.RLock = field(default_factory=threading.RLock)
+    _key_locks: dict = field(default_factory=dict)
 
     @classmethod
     def build(cls, sources: Sources, windows: DataFrame, shared: bool = False) -> "Analysis":
@@ -84,12 +85,23 @@ class Analysis:
 
     def memo(self, key, build):
         """Build a shared intermediate once per analysis (and materialise it
-        when the analysis serves several metrics)."""
+        when the analysis serves several metrics).
+
+        Each key has its own lock: concurrent metric jobs wait only for the
+        frame they need, and different frames are built at the same time.
+        """
         with self._lock:
-            if key not in self._memo:
-                df = build()
-                if self.shared:
-                    from splitlens.runtime import materialize
-                    df = materialize(df)
+            if key in self._memo:
+                return self._memo[key]
+            key_lock = self._key_locks.setdefault(key, threading.RLock())
+        with key_lock:
+            with self._lock:
+                if key in self._memo:
+                    return self._memo[key]
+            df = build()
+            if self.shared:
+                from splitlens.runtime import materialize
+                df = materialize(df)
+            with self._lock:
                 self._memo[key] = df
-            return self._memo[key]
+            return df
