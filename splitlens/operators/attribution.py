@@ -3,9 +3,11 @@
 Every rule is a grouped aggregate keyed by experiment and user (and day where
 the rule is daily). Picking "the arm of the earliest exposure" is written as
 ``min(struct(order_key, arm))``, so ties go to the lowest arm in string order.
-It runs after a hash aggregate per (key, arm) that is combined map-side before
-the shuffle: a user with a huge exposure log (a load-test account, say) costs
-one partial row per arm and task, not one task holding all of its rows.
+Every aggregate is combined map-side before the shuffle: a user with a huge
+exposure log (a load-test account, say) costs one partial row per task, not
+one task holding all of its rows. Rules over all history first reduce the log
+to one row per user and arm with a hash aggregate, so the raw log is never
+sorted.
 
 Inputs are the exposure log ``assignments`` and the broadcast ``windows``; only
 experiments named in ``windows`` (matched exactly, case and spaces count) are
@@ -37,20 +39,25 @@ def _micros(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit(EPOCH_NTZ).cast("timestamp_ntz"), ts)
 
 
-def _pick(rows: DataFrame, keys: list[str], order: Column,
-          order_as: str | None = None) -> DataFrame:
+def _pick(rows: DataFrame, keys: list[str], order: Column, order_as: str | None = None,
+          per_arm_first: bool = True) -> DataFrame:
     """Per ``keys``, the arm with the smallest ``order`` (ties: lowest arm),
     with that smallest order value as column ``order_as`` when named.
 
-    The exposure log is first reduced to one row per key and arm with a hash
-    aggregate of the (fixed-width) order value, combined map-side without a
-    sort; the struct minimum, which Spark can only aggregate by sorting,
-    then runs on those few rows per user. The minimum over arms of (smallest
-    order in the arm, arm) equals the minimum over all rows.
+    With ``per_arm_first`` the exposure log is first reduced to one row per
+    key and arm with a hash aggregate of the (fixed-width) order value,
+    combined map-side without a sort; the struct minimum, which Spark can
+    only aggregate by sorting, then runs on those few rows per user. The
+    minimum over arms of (smallest order in the arm, arm) equals the minimum
+    over all rows. Rules keyed by day skip it: a user has few exposures per
+    day and arm, so the extra shuffle would move almost as many rows as it
+    saves sorting.
     """
-    per_arm = (rows.groupBy(*keys, "variation_id").agg(F.min(order).alias("o")))
-    best = F.min(F.struct(F.col("o"), F.col("variation_id").alias("v"))).alias("best")
-    out = per_arm.groupBy(*keys).agg(best)
+    if per_arm_first:
+        rows = (rows.groupBy(*keys, "variation_id").agg(F.min(order).alias("o")))
+        order = F.col("o")
+    best = F.min(F.struct(order.alias("o"), F.col("variation_id").alias("v"))).alias("best")
+    out = rows.groupBy(*keys).agg(best)
     extra = [F.col("best.o").alias(order_as)] if order_as else []
     return out.select(*keys, F.col("best.v").alias("variation_id"), *extra)
 
@@ -92,22 +99,21 @@ def assign_last_date(assignments: DataFrame, windows: DataFrame) -> DataFrame:
 def assign_daily_first(assignments: DataFrame, windows: DataFrame) -> DataFrame:
     """Per user and exposure day, the arm of that day's earliest exposure."""
     rows = scoped(assignments, windows, need_ts=True)
-    return _pick(rows, DAY_KEY, F.col("timestamp_assigned")).select(*DAILY_COLUMNS)
+    return _pick(rows, DAY_KEY, F.col("timestamp_assigned"),
+                 per_arm_first=False).select(*DAILY_COLUMNS)
 
 
 def assign_daily_last(assignments: DataFrame, windows: DataFrame) -> DataFrame:
     """Per user and exposure day, the arm of that day's latest exposure."""
     rows = scoped(assignments, windows, need_ts=True)
-    return _pick(rows, DAY_KEY, -_micros(F.col("timestamp_assigned"))).select(*DAILY_COLUMNS)
+    return _pick(rows, DAY_KEY, -_micros(F.col("timestamp_assigned")),
+                 per_arm_first=False).select(*DAILY_COLUMNS)
 
 
 def assign_daily_lowest(assignments: DataFrame, windows: DataFrame) -> DataFrame:
     """Per user and exposure day, the lowest arm exposed that day."""
     rows = scoped(assignments, windows)
-    # Distinct arms per user-day first (hash aggregate), then the string
-    # minimum over those few rows.
-    arms = rows.select(*DAY_KEY, "variation_id").distinct()
-    return (arms.groupBy(*DAY_KEY).agg(F.min("variation_id").alias("variation_id"))
+    return (rows.groupBy(*DAY_KEY).agg(F.min("variation_id").alias("variation_id"))
             .select(*DAILY_COLUMNS))
 
 
