@@ -28,3 +28,23 @@ def test_date_filter_reaches_scan(spark, data_root):
     assert scans and all("event_date" in line for line in scans)
     assert all("ReadSchema" in line and "conversation_id" not in line.split("ReadSchema")[1]
                for line in scans)
+
+
+def test_hot_users_are_spread_before_the_first_shuffle(spark, data_root):
+    # Distinct event counts shuffle on the event id, so one user's many chat
+    # rows of a day are spread over tasks instead of landing in one.
+    plan = _plan(Q.continue_(spark, f"{data_root}/sf0.001"))
+    parts = [line for line in plan.splitlines() if "Exchange hashpartitioning(user_id" in line]
+    assert any("event_id" in line for line in parts), parts
+
+
+def test_attribution_combines_before_the_shuffle(spark, data_root):
+    # The exposure log is reduced per (user, arm) by a hash aggregate on the
+    # map side; only the reduced rows are sorted for the arm pick.
+    plan = _plan(Q.assign_first(spark, f"{data_root}/sf0.001"))
+    lines = [line.strip() for line in plan.splitlines()]
+    first = max(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    scan = next(i for i in range(first, len(lines)) if "assignments" in lines[i])
+    map_side = " ".join(lines[first + 1:scan])
+    assert "HashAggregate" in map_side
+    assert "SortAggregate" not in map_side and "+- Sort " not in map_side
