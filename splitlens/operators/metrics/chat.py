@@ -195,8 +195,12 @@ def explore_click_rate(ctx: Analysis, source: str = EXPLORE, page: str = "home",
         show_items(ctx).where((F.col("current_page") == page) & (F.col("tab_name") == tab)),
         "shows")
     clicks = _events_per_user_day(view_items(ctx).where(F.col("source") == source), "clicks")
-    acts = (shows.join(clicks, ["user_id", "event_date"], "full")
-            .na.fill(0, ["shows", "clicks"]))
+    # Shows and clicks only add up per arm-day, so they are stacked rather
+    # than full-joined: one shuffle fewer, and users in no experiment drop
+    # out at the single join below.
+    zero = F.lit(0).cast("long")
+    acts = (shows.select("user_id", "event_date", "shows", zero.alias("clicks"))
+            .unionByName(clicks.select("user_id", "event_date", zero.alias("shows"), "clicks")))
     joined = att.join(acts, "user_id").where(
         F.col("event_date").between(F.col("start_date"), F.col("end_date")))
     if after_exposure:
