@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitlens.llm.packing import pack_documents
+from splitlens.llm.pii import KINDS, find_personal_data
 from splitlens.llm.quality import MEASURES, judge_quality
 from splitlens.llm.token_counts import count_tokens
 from splitlens.llm.toxicity import score_toxicity
@@ -50,3 +51,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     found = score_toxicity(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"), ~held_out)
     return found.select("row.doc_id", "score", "predicted").select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: how much the patterns find of each
+    kind, a checksum of those spans, and all spans as ``kind:start:end``."""
+    found = find_personal_data(read(spark, data_dir, "documents"))
+
+    def listed(spans: str) -> Column:
+        return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+
+    base = "filter(spans, s -> s.by_pattern)"
+    return found.select("row.doc_id", *[F.expr(f"size(filter(spans, s -> s.by_pattern AND s.kind = '{k}'))").cast("long").alias(f"n_{k}") for k in KINDS],
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))
