@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from splitlens.llm.packing import pack_documents
 from splitlens.llm.pii import KINDS, find_personal_data
 from splitlens.llm.quality import MEASURES, judge_quality
+from splitlens.llm.substring_dedup import remove_repeats
 from splitlens.llm.token_counts import count_tokens
 from splitlens.llm.toxicity import score_toxicity
 
@@ -64,3 +65,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     base = "filter(spans, s -> s.by_pattern)"
     return found.select("row.doc_id", *[F.expr(f"size(filter(spans, s -> s.by_pattern AND s.kind = '{k}'))").cast("long").alias(f"n_{k}") for k in KINDS],
                         F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of 35 words that occur
+    elsewhere too, and a checksum of the words that are left."""
+    found = remove_repeats(read(spark, data_dir, "documents"))
+    return found.select("row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
