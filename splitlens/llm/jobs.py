@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from splitlens.llm.near_dedup import near_duplicates
 from splitlens.llm.packing import pack_documents
 from splitlens.llm.pii import KINDS, find_personal_data
 from splitlens.llm.quality import MEASURES, judge_quality
@@ -72,3 +73,9 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     elsewhere too, and a checksum of the words that are left."""
     found = remove_repeats(read(spark, data_dir, "documents"))
     return found.select("row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates of every document, named by its smallest
+    id, and whether the document is the one that stays."""
+    return near_duplicates(read(spark, data_dir, "documents")).drop("node")
