@@ -12,13 +12,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from splitlens.llm.mixing import mix_sources
 from splitlens.llm.near_dedup import near_duplicates
 from splitlens.llm.packing import pack_documents
 from splitlens.llm.pii import KINDS, find_personal_data
 from splitlens.llm.quality import MEASURES, judge_quality
+from splitlens.llm.sharding import assign_shards
 from splitlens.llm.substring_dedup import remove_repeats
 from splitlens.llm.token_counts import count_tokens
 from splitlens.llm.toxicity import score_toxicity
+from splitlens.llm.vector_search import nearest
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -79,3 +82,31 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates of every document, named by its smallest
     id, and whether the document is the one that stays."""
     return near_duplicates(read(spark, data_dir, "documents")).drop("node")
+
+
+# The weights of the default mixture. Sources belong to four domains by their
+# name's checksum; paths without a weight here have weight 1.
+MIXTURE = {"domain0": 2.0, **{f"domain{i}/en": 3.0 for i in range(4)}}
+
+
+def mixture_levels() -> dict[str, Column]:
+    domain = F.crc32(F.coalesce("source", F.lit("")).cast("binary")) % 4
+    return {"domain": F.concat(F.lit("domain"), domain.cast("string")), "language": F.col("lang"), "origin": F.col("source")}
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of a training mixture as large as the corpus, once for
+    each of up to two epochs that uses them."""
+    found = mix_sources(read(spark, data_dir, "documents"), mixture_levels(), MIXTURE)
+    return found.select("row.doc_id", "domain", "language", "origin", "tokens", "epoch")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every 20th vector."""
+    return nearest(read(spark, data_dir, "embeddings"), F.coalesce(F.col("vec_id") % 20 == 0, F.lit(False)))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A shard of 24 with about equal bytes, and a slot in it, for every document."""
+    found = assign_shards(read(spark, data_dir, "documents"))
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -192,3 +192,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     out = described.drop("bands").join(named, ["set1", "set2", "n_shingles"], "left")
     out = out.withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
     return out.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"), "node")
+
+
+def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` with one document of each group, as they were.
+
+    The document with the smallest id stays. Of rows that repeat each other
+    one stays, and documents without an id are groups of their own unless they
+    are near-duplicates of others.
+    """
+    found = near_duplicates(docs, doc_id, text)
+    group = F.coalesce(F.col("component_id").cast("string"), F.concat(F.lit("node "), "node"))
+    stays = found.groupBy(group).agg(F.min_by("node", F.struct(~F.col("kept"), "node")).alias("__node")).select("__node").distinct()
+    rows = docs.withColumn("__node", F.xxhash64(F.col(doc_id), F.col(text)))
+    return rows.join(stays, "__node").dropDuplicates(["__node"]).select(docs.columns)

@@ -28,8 +28,9 @@ class Cuts:
     numbers shows that groups in between are not known yet."""
 
     def __init__(self, ends: dict[int, int], shards: int):
-        self.at, self.shards = sorted({0: 0, **ends}), shards
-        self.number = [{0: 0, **ends}[x] for x in self.at]
+        ends = {0: 0, **ends}
+        self.at, self.shards = sorted(ends), shards
+        self.number = [ends[x] for x in self.at]
 
     def cut(self, capacity: int, hopeful: bool) -> list[int]:
         """Ends of the shards. Where unknown groups may end, a hopeful cut

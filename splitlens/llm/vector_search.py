@@ -123,7 +123,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, relax: float = 1.
     spread = F.xxhash64("vec_id")
     # Every shard meets every block of queries once.
     data = rows.select("vec_id", "vector", F.pmod(spread, F.lit(shards)).alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    queries = rows.where("asks").select("vec_id", "vector", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).cast("long").alias("shard"), F.pmod(spread, F.lit(blocks)).cast("int").alias("block"))
+    queries = rows.where("asks").select("vec_id", "vector", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"), F.pmod(spread, F.lit(blocks)).cast("int").alias("block"))
 
     def table(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         flat = part.column("vector").combine_chunks().flatten().to_numpy()
