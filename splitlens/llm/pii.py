@@ -43,6 +43,7 @@ SHAPE = str.maketrans({c: "9" for c in "0123456789"})
 
 FIT_DOCUMENTS = 2_000
 PERSONAL_FROM = 0.9
+LINKS = (0.0, 5.0)  # log odds that linked nodes agree: neighbours, repeats
 NEAR = 24  # characters between neighbouring nodes
 MESSAGE_ROUNDS = 12
 
@@ -154,29 +155,37 @@ class Field:
 
 def fit_field(texts: Sequence[str | None], steps: int = 200) -> Field:
     """Fit to the labels that the patterns give, by pseudo-likelihood: every
-    node is explained by its shape and its linked nodes' labels."""
+    node is explained by its shape and its linked nodes' labels.
+
+    A word that repeats a pattern's find without matching itself is what the
+    field is there to decide, so its label counts as unknown. Without examples
+    the links keep ``LINKS``.
+    """
     counts, kinds, rows = Counter(), defaultdict(Counter), []
     for text in texts:
         nodes = find_nodes(text or "", pattern_spans(text or ""))
         label = np.array(nodes.kinds) >= 0
-        pulls = np.zeros((len(label), 2))
+        pulls, sure = np.zeros((len(label), 2)), np.ones(len(label), bool)
+        for i, j in nodes.same:
+            sure[[i, j]] &= [label[i] or not label[j], label[j] or not label[i]]
         for column, links in enumerate((nodes.near, nodes.same)):
             for i, j in links:
-                pulls[i, column] += 1 if label[j] else -1
-                pulls[j, column] += 1 if label[i] else -1
-        for shape, kind, pull in zip(nodes.shapes, nodes.kinds, pulls):
-            counts[shape] += 1
+                pulls[i, column] += sure[j] * (1 if label[j] else -1)
+                pulls[j, column] += sure[i] * (1 if label[i] else -1)
+        for shape, kind, pull, known in zip(nodes.shapes, nodes.kinds, pulls, sure):
+            counts[shape] += known
             kinds[shape][kind] += kind >= 0
-            rows.append((shape, kind >= 0, *pull))
+            if known:
+                rows.append((shape, kind >= 0, *pull))
     known = {s: i + 1 for i, (s, n) in enumerate(sorted(counts.items())) if n >= 5}
     shape = np.array([known.get(r[0], 0) for r in rows], np.int64)
     label, pulls = np.array([r[1] for r in rows], float), np.array([r[2:] for r in rows], float).reshape(-1, 2)
-    own, link = np.full(max(known.values(), default=0) + 1, -2.0), np.array([0.0, 1.0])
+    own, link = np.full(max(known.values(), default=0) + 1, -2.0), np.array(LINKS)
     size = np.bincount(shape, minlength=len(own)) + 1.0
     for _ in range(steps if rows else 0):
         d = sigmoid(own[shape] + pulls @ link) - label
         own -= 2 * (np.bincount(shape, d, len(own)) + 0.05 * (own + 2)) / size
-        link = np.clip(link - 0.5 * (d @ pulls + 0.05 * link) / (np.abs(pulls).sum(axis=0) + 1), 0, 4)
+        link = np.clip(link - 0.5 * (d @ pulls + 0.05 * (link - LINKS)) / (np.abs(pulls).sum(axis=0) + 1), 0, 8)
     return Field({s: float(own[i]) for s, i in known.items()}, float(min(own[0], -1.0)), *map(float, link),
                  {s: max(k, key=lambda x: (k[x], -x)) for s, k in kinds.items() if sum(k.values())})
 
