@@ -28,7 +28,7 @@ from splitlens.runtime import materialize
 SHINGLE = 5
 SLOTS, BAND = 128, 4
 PERCENT = 75
-CENTRES = 8
+QUIET_TURNS = 2
 
 
 def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -135,14 +135,14 @@ def bucket_members(classes: DataFrame) -> DataFrame:
     return bands.join(shared, "key")
 
 
-def candidates(members: DataFrame, turn: int, centres: int) -> DataFrame:
-    """``a, b``: the documents of each bucket with each of its ``centres`` of
-    this turn, unless one component has both already. Documents that are still
-    alone become centres first, otherwise the choice differs each turn."""
-    rank, joined = F.xxhash64("node", F.lit(turn)), F.col("component") != F.col("node")
-    centre = members.groupBy("key", F.pmod(rank, F.lit(centres))).agg(F.min(F.struct(joined.alias("joined"), rank.alias("rank"), "node", "n_shingles", "component")).alias("centre"))
+def candidates(members: DataFrame, turn: int) -> DataFrame:
+    """``a, b``: the documents of each bucket with the bucket's centre of this
+    turn, unless one component has both already. Every turn and every band
+    draw another centre; in odd turns, documents that are still alone go first."""
+    rank = F.struct((F.lit(turn % 2 == 1) & (F.col("component") != F.col("node"))).alias("joined"), F.xxhash64("node", "key", F.lit(turn)).alias("draw"))
+    centre = members.groupBy("key").agg(F.min(F.struct(rank.alias("rank"), "node", "n_shingles", "component")).alias("centre"))
     alike = 100 * F.least("n_shingles", "centre.n_shingles") >= PERCENT * F.greatest("n_shingles", "centre.n_shingles")
-    pairs = members.join(centre.select("key", "centre"), "key").where(alike & (F.col("component") != F.col("centre.component")))
+    pairs = members.join(centre, "key").where(alike & (F.col("component") != F.col("centre.component")))
     return pairs.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
 
 
@@ -151,22 +151,19 @@ def confirmed_groups(classes: DataFrame, rows: DataFrame) -> DataFrame:
 
     A bucket of two is settled by one comparison. In larger ones a document
     may be linked to others but not to the centre, so they get new centres
-    until a turn with ``CENTRES`` of them finds no link between components.
+    until ``QUIET_TURNS`` turns in a row find no link between components.
     """
     members = materialize(bucket_members(classes))
     wanted = members.select("node").distinct()
     sets = materialize(rows.join(wanted, "node", "left_semi").select("node", "text").mapInArrow(whole_sets, "node bigint, codes binary").dropDuplicates(["node"]))
     first, second = (sets.select(F.col("node").alias(x), F.col("codes").alias(f"codes_{x}")) for x in "ab")
-    current, groups, turn = members.withColumn("component", F.col("node")), None, 0
-    while True:
-        new = materialize(candidates(current, turn, CENTRES if turn else 1).join(first, "a").join(second, "b").mapInArrow(confirm, "a bigint, b bigint"))
-        if not new.isEmpty():
+    current, groups, turn, quiet = members.withColumn("component", F.col("node")), None, 0, 0
+    while quiet < QUIET_TURNS:
+        new = materialize(candidates(current, turn).join(first, "a").join(second, "b").mapInArrow(confirm, "a bigint, b bigint"))
+        quiet = quiet + 1 if new.isEmpty() else 0
+        if not quiet:
             groups = components(new if groups is None else groups.toDF("a", "b").union(new))
-        elif turn:
-            break
-        current = members.where("size > 2")
-        current = current.withColumn("component", F.col("node")) if groups is None else (
-            current.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
+            current = materialize(members.where("size > 2").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
         turn += 1
     return rows.sparkSession.createDataFrame([], "node bigint, component bigint") if groups is None else groups
 
