@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from splitlens.functions.numeric import round_ratio, round_ratio_int, unscaled
+from splitlens.functions.numeric import WIDE, round_ratio, round_ratio_int, unscaled
 from splitlens.operators import attribution as A
 from splitlens.operators.context import Analysis
 from splitlens.operators.metrics.common import (ARM_DAY, MONEY, big, count_if, daily_arm, dbl,
@@ -64,7 +64,7 @@ def arpu(ctx: Analysis) -> DataFrame:
     a, t = F.col("active_users"), F.col("exp_active")
     # arpu = (P + A*a/T) / a = (P*T + A*a) / (T*a), all in millionths.
     x = unscaled(F.col("purchase_revenue"), 6) * t + unscaled(F.col("ad_day"), 6) * a
-    y = F.lit(10 ** 6) * t * a
+    y = F.lit(10 ** 6).cast(WIDE) * t * a
     total = dbl("purchase_revenue") + dbl("ad_day") * a / t
     return out.select(*ARM_DAY, round_ratio_int(x, y, 4).alias("arpu"),
                       total.alias("total_revenue"), big("active_users").alias("active_users"))

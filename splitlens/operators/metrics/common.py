@@ -171,16 +171,18 @@ def active_days(ctx: Analysis, lookahead_days: int = 0) -> DataFrame:
     plus ``lookahead_days``: ``alive`` when a row of the day has
     ``keep_alive_flag = 1``.
 
-    The shared reduction covers the longest look-ahead any metric needs; each
-    caller cuts it to its own range.
+    The shared reduction covers the longest look-ahead of the standard metrics
+    or a longer one that is asked for; each caller cuts it to its own range.
     """
+    reach = max(MAX_LOOKAHEAD_DAYS, lookahead_days)
+
     def build():
-        return (events(ctx, "active_users", MAX_LOOKAHEAD_DAYS)
+        return (events(ctx, "active_users", reach)
                 .groupBy("user_id", F.col("active_date").alias("event_date"))
                 .agg(F.coalesce(F.max(F.col("keep_alive_flag") == 1), F.lit(False))
                      .alias("alive")))
     end = ctx.last_day + dt.timedelta(days=lookahead_days)
-    return ctx.memo(("items", "active_users"), build).where(F.col("event_date") <= F.lit(end))
+    return ctx.memo(("items", "active_users", reach), build).where(F.col("event_date") <= F.lit(end))
 
 
 def count_if(cond: Column) -> Column:

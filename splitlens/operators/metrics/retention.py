@@ -100,8 +100,11 @@ def _running(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def cumulative_retention(ctx: Analysis) -> DataFrame:
     """Share of attributed users seen so far (first active day, clamped to
-    the window start) who have come back on a second distinct day."""
-    days = (ctx.scan("active_users", history=True).where(_real_user())
+    the window start) who have come back on a second distinct day.
+
+    All logged activity counts, so an experiment's rows do not depend on the
+    windows of others in the same analysis."""
+    days = (ctx.sources.table("active_users").where(_real_user() & F.col("active_date").isNotNull())
             .select("user_id", F.col("active_date").alias("d")).distinct())
     # Two earliest active days per user; the rank filter lets Spark keep only
     # two rows per user before the shuffle.

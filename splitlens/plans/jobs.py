@@ -70,10 +70,12 @@ def _remove_own(spark: SparkSession, path: str) -> None:
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A partitioned table in the declared column order (empty when absent)."""
+    """A partitioned table in the declared column order (empty when absent),
+    without the blank rows that stand in emptied partitions."""
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    rows = spark.read.schema(schema).parquet(path)
+    return rows.where(F.col("updated_at").isNotNull()).select(*schema.fieldNames())
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
@@ -84,8 +86,13 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return cond
 
 
-def _replace_partitions(spark: SparkSession, merged: DataFrame, path: str,
+def _replace_partitions(spark: SparkSession, merged: DataFrame, old: DataFrame, path: str,
                         partitions: list[str], kind: str) -> None:
+    """Write ``merged`` in place of ``old``, the rows of the partitions to be
+    replaced. A partition that has no rows any more gets one blank row, since
+    a dynamic overwrite leaves partitions without new rows as they are."""
+    emptied = old.select(*partitions).distinct().join(merged, partitions, "left_anti")
+    merged = merged.unionByName(emptied, allowMissingColumns=True)
     staging = run_folder(spark, kind)
     merged.write.mode("overwrite").parquet(staging)
     # One task per table partition: each task keeps a single file open and
@@ -114,13 +121,21 @@ def snapshot_upsert(existing: DataFrame, updates: DataFrame) -> DataFrame:
     return kept.select(*cols).unionByName(latest)
 
 
-def write_snapshots(spark: SparkSession, updates: DataFrame, path: str) -> None:
+def write_snapshots(spark: SparkSession, updates: DataFrame, path: str,
+                    recomputed: DataFrame | None = None) -> None:
     """Upsert ``updates`` into the snapshot table at ``path``, rewriting only
-    the (experiment, metric) partitions they touch."""
+    the (experiment, metric) partitions they touch.
+
+    ``recomputed`` names the (experiment_id, metric, start_date) whose rows are
+    complete in ``updates``: their stored rows that no longer exist go.
+    """
     existing = read_partitioned(spark, path, SNAPSHOT_SCHEMA)
-    touched = updates.select(*SNAPSHOT_PARTITIONS).distinct()
-    merged = snapshot_upsert(existing.join(touched, SNAPSHOT_PARTITIONS, "left_semi"), updates)
-    _replace_partitions(spark, merged, path, SNAPSHOT_PARTITIONS, "snapshots")
+    touched = updates.select(*SNAPSHOT_PARTITIONS)
+    if recomputed is not None:
+        touched = touched.union(recomputed.select(*SNAPSHOT_PARTITIONS))
+    old = existing.join(touched.distinct(), SNAPSHOT_PARTITIONS, "left_semi")
+    kept = old if recomputed is None else old.join(recomputed, [*SNAPSHOT_PARTITIONS, "start_date"], "left_anti")
+    _replace_partitions(spark, snapshot_upsert(kept, updates), old, path, SNAPSHOT_PARTITIONS, "snapshots")
 
 
 def snapshot_rows(ctx: Analysis, keys=SNAPSHOT_METRICS, run_time: dt.datetime | None = None
@@ -140,7 +155,7 @@ def snapshot_rows(ctx: Analysis, keys=SNAPSHOT_METRICS, run_time: dt.datetime |
             frames.append(frame)
         else:
             log.warning("snapshot of %s failed: %s", key, exc)
-            failed.append((key, str(exc)[:500]))
+            failed.append((key, str(exc)))
     if not frames:
         return None, failed
     rows = frames[0]
@@ -148,7 +163,7 @@ def snapshot_rows(ctx: Analysis, keys=SNAPSHOT_METRICS, run_time: dt.datetime |
         rows = rows.unionByName(f)
     rows = (rows.join(ctx.bcast_windows(), "experiment_id")
             .withColumn("variation_id", F.coalesce(F.col("variation_id"), F.lit("default")))
-            .withColumn("updated_at", F.lit(run_time).cast("timestamp"))
+            .withColumn("updated_at", F.lit(str(run_time)).cast("timestamp"))
             .withColumnRenamed("_json", "result_json"))
     return rows.select(*SNAPSHOT_COLUMNS), failed
 
@@ -165,7 +180,9 @@ def daily_snapshot_job(spark: SparkSession, data_dir: str, snapshot_path: str, a
     ctx = Analysis.build(sources, windows, shared=True)
     rows, failed = snapshot_rows(ctx, keys, run_time)
     if rows is not None:
-        write_snapshots(spark, rows, snapshot_path)
+        done = F.array(*[F.lit(k) for k in keys if k not in dict(failed)])
+        recomputed = ctx.windows.select("experiment_id", F.explode(done).alias("metric"), "start_date")
+        write_snapshots(spark, rows, snapshot_path, recomputed)
     status = [(k, "ok", None) for k in keys if k not in dict(failed)]
     status += [(k, "error", msg) for k, msg in failed]
     return spark.createDataFrame(status, "metric string, status string, message string")
@@ -201,15 +218,23 @@ def snapshot_trend(snapshots: DataFrame, windows: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- results
 
-def write_results(spark: SparkSession, new_rows: DataFrame, path: str) -> None:
-    """Replace result rows by key; rows of other keys are kept."""
+def write_results(spark: SparkSession, new_rows: DataFrame, path: str,
+                  recomputed: DataFrame | None = None) -> None:
+    """Replace result rows by key; rows of other keys are kept.
+
+    ``recomputed`` names the (query_type, experiment_id, start_date, end_date)
+    whose results are complete in ``new_rows``: others stored for them go.
+    """
     existing = read_partitioned(spark, path, RESULT_SCHEMA)
-    touched = new_rows.select(*RESULT_PARTITIONS).distinct()
-    old = existing.join(touched, RESULT_PARTITIONS, "left_semi")
-    kept = old.join(new_rows.select(*RESULT_KEY), _null_safe_on(old, new_rows, RESULT_KEY),
+    touched = new_rows.select(*RESULT_PARTITIONS)
+    if recomputed is not None:
+        touched = touched.union(recomputed.select(*RESULT_PARTITIONS))
+    old = existing.join(touched.distinct(), RESULT_PARTITIONS, "left_semi")
+    other = old if recomputed is None else old.join(recomputed, [*RESULT_PARTITIONS, "start_date", "end_date"], "left_anti")
+    kept = other.join(new_rows.select(*RESULT_KEY), _null_safe_on(other, new_rows, RESULT_KEY),
                     "left_anti")
     merged = kept.select(*RESULT_COLUMNS).unionByName(new_rows.select(*RESULT_COLUMNS))
-    _replace_partitions(spark, merged, path, RESULT_PARTITIONS, "results")
+    _replace_partitions(spark, merged, old, path, RESULT_PARTITIONS, "results")
 
 
 def _with_window(df: DataFrame, windows: DataFrame) -> DataFrame:
@@ -245,9 +270,11 @@ def results_publish_job(spark: SparkSession, data_dir: str, snapshot_path: str,
              .withColumn("result_json", F.coalesce(F.col("result_json"), F.lit("[]")))
              .withColumn("query_type", F.lit("bayesian")))
     new_rows = (_with_window(bayes.unionByName(trend_json), windows)
-                .withColumn("updated_at", F.lit(run_time).cast("timestamp"))
+                .withColumn("updated_at", F.lit(str(run_time)).cast("timestamp"))
                 .select(*RESULT_COLUMNS))
-    write_results(spark, materialize(new_rows), results_path)
+    kinds = F.explode(F.array(F.lit("bayesian"), F.lit("trend"))).alias("query_type")
+    recomputed = windows.select(kinds, "experiment_id", "start_date", "end_date")
+    write_results(spark, materialize(new_rows), results_path, recomputed)
 
 
 def heatmap_results(ctx: Analysis, run_time: dt.datetime) -> DataFrame:
@@ -267,7 +294,7 @@ def heatmap_results(ctx: Analysis, run_time: dt.datetime) -> DataFrame:
     return (base.join(grids, ["experiment_id", "metric"], "left")
             .withColumn("result_json", F.coalesce(F.col("result_json"), F.lit("[]")))
             .withColumn("query_type", F.lit("heatmap"))
-            .withColumn("updated_at", F.lit(run_time).cast("timestamp"))
+            .withColumn("updated_at", F.lit(str(run_time)).cast("timestamp"))
             .select(*RESULT_COLUMNS))
 
 

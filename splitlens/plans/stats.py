@@ -173,23 +173,28 @@ def uplift_density(ud: DataFrame) -> DataFrame:
     q = F.percentile(F.col("u"), F.array(F.lit(0.025), F.lit(0.975)))
     per_arm = (ud.groupBy(*facts)
                .agg(F.count(F.lit(1)).alias("k"), q.alias("q"),
+                    F.sort_array(F.collect_list("u")).alias("us"),
                     F.sqrt(F.avg(F.pow(F.col("u") - F.col("point_uplift"), 2))).alias("sigma"))
                .where(F.col("k") >= 2))
     m = F.greatest(F.lit(80), F.least(F.lit(200), F.col("k") * 2))
     bw = F.when(F.col("sigma") == 0, F.lit(1e-6)) \
         .otherwise(F.lit(1.06) * F.col("sigma") * F.pow(F.col("k").cast("double"), -0.2))
-    grid = (per_arm.withColumn("m", m).withColumn("b", bw)
-            .withColumn("lo", F.col("q")[0]).withColumn("hi", F.col("q")[1])
-            .withColumn("point_idx", F.explode(F.sequence(F.lit(0), F.col("m") - 1)))
-            .withColumn("x", F.col("lo") + F.col("point_idx")
-                        * (F.col("hi") - F.col("lo")) / (F.col("m") - 1)))
-    pts = grid.join(ud.select(*ARM, "u"), ARM)
-    zed = (F.col("x") - F.col("u")) / F.col("b")
-    phi = F.exp(F.lit(-0.5) * zed * zed) / F.lit(math.sqrt(2 * math.pi))
-    dens = (pts.groupBy(*facts, "point_idx", "x", "m", "k", "b")
-            .agg(F.sum(phi).alias("s")))
-    edge = (F.col("point_idx") == 0) | (F.col("point_idx") == F.col("m") - 1)
-    value = F.when(edge, F.lit(0.0)).otherwise(F.col("s") / (F.col("k") * F.col("b")))
+    # An arm's draws stay in one array: every grid point is summed over it in
+    # place instead of joining points with draws.
+    arms = (per_arm.withColumn("m", m).withColumn("b", bw)
+            .withColumn("lo", F.col("q")[0]).withColumn("hi", F.col("q")[1]))
+
+    def point(i: Column) -> Column:
+        x = F.col("lo") + i * (F.col("hi") - F.col("lo")) / (F.col("m") - 1)
+        total = F.aggregate("us", F.lit(0.0),
+                            lambda s, u: s + F.exp(F.lit(-0.5) * F.pow((x - u) / F.col("b"), 2)))
+        edge = (i == 0) | (i == F.col("m") - 1)
+        value = F.when(edge, F.lit(0.0)).otherwise(
+            total / F.lit(math.sqrt(2 * math.pi)) / (F.col("k") * F.col("b")))
+        return F.struct(i.alias("point_idx"), x.alias("x"), value.alias("density"))
+
+    points = F.transform(F.sequence(F.lit(0), F.col("m") - 1), point)
+    dens = arms.select(*facts, F.explode(points).alias("p")).select(*facts, "p.*")
     return dens.select(*GROUP, "control_arm", "variation_id",
                        F.col("point_idx").cast("int").alias("point_idx"), "x",
-                       value.alias("density"))
+                       "density")

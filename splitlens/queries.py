@@ -30,7 +30,7 @@ from splitlens.plans import jobs as J
 from splitlens.plans import reports as RP
 from splitlens.plans import stats as S
 from splitlens.plans import trends as TR
-from splitlens.runtime import data_tag, shared_root
+from splitlens.runtime import data_tag, materialize, run_folder, shared_root
 from splitlens.sources import catalog as CAT
 from splitlens.sources.tables import Sources, source_scan
 
@@ -212,29 +212,29 @@ def metric_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return metric_rows(analysis(spark, data_dir, shared=True))
 
 
-def _flagship_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Materialised long rows of the flagship metric (statistics read them
-    several times)."""
-    return metric_rows(analysis(spark, data_dir), [FLAGSHIP_METRIC])
+def _all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long rows of all 36 metrics as one small stored table, because
+    statistics read them several times."""
+    return materialize(metric_rows(analysis(spark, data_dir, shared=True)))
 
 
 def arm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = S.arm_summary(_flagship_rows(spark, data_dir))
+    out = S.arm_summary(_all_rows(spark, data_dir))
     return out.select("experiment_id", "metric", "variation_id", "mean", "std", "n",
                       "total_numerator", "total_denominator", "distribution")
 
 
 def posterior_draws(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.posterior_draws(S.arm_summary(_flagship_rows(spark, data_dir)))
+    return S.posterior_draws(S.arm_summary(_all_rows(spark, data_dir)))
 
 
 def credible_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    summary = S.arm_summary(_flagship_rows(spark, data_dir))
+    summary = S.arm_summary(_all_rows(spark, data_dir))
     return S.credible_interval(S.posterior_draws(summary))
 
 
 def _uplift_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    summary = S.arm_summary(_flagship_rows(spark, data_dir))
+    summary = S.arm_summary(_all_rows(spark, data_dir))
     return S.uplift_stats(S.uplift_draws(summary, S.posterior_draws(summary)))
 
 
@@ -251,7 +251,7 @@ def verdict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def uplift_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    summary = S.arm_summary(_flagship_rows(spark, data_dir))
+    summary = S.arm_summary(_all_rows(spark, data_dir))
     return S.uplift_density(S.uplift_draws(summary, S.posterior_draws(summary)))
 
 
@@ -289,6 +289,16 @@ def cohort_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.cohort_report(analysis(spark, data_dir), COHORT_VIEW)
 
 
+def cohort_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cumulative trend and cohort heatmap of time."""
+    return RP.cohort_report(analysis(spark, data_dir), "time")
+
+
+def cohort_retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cumulative trend and cohort heatmap of retention."""
+    return RP.cohort_report(analysis(spark, data_dir), "retention")
+
+
 def category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.category_report(analysis(spark, data_dir, shared=True), REPORT_CATEGORY)
 
@@ -317,30 +327,23 @@ def daily_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge today's snapshot rows into yesterday's: rows computed as of the
-    day before the last logged day, then as of the last day, upserted."""
-    sources = Sources(spark, data_dir)
-    as_of = default_as_of(sources)
-    day_before = as_of - dt.timedelta(days=1)
-    older_ctx = Analysis.build(sources, CAT.running_experiments(sources.table("experiments"),
-                                                                day_before))
-    newer_ctx = Analysis.build(sources, CAT.running_experiments(sources.table("experiments"),
-                                                                as_of))
-    keys = [FLAGSHIP_METRIC, TREND_METRIC]
-    older, _ = J.snapshot_rows(older_ctx, keys, day_before)
-    newer, _ = J.snapshot_rows(newer_ctx, keys, as_of)
-    return J.snapshot_upsert(older, newer)
+    """Store the snapshots as of the day before the last logged day, then
+    those as of the last day over them, and return the stored table."""
+    path = f"{run_folder(spark, 'snapshot-upsert')}/snapshots"
+    as_of = default_as_of(Sources(spark, data_dir))
+    for moment in (as_of - dt.timedelta(days=1), as_of):
+        J.daily_snapshot_job(spark, data_dir, path, moment, run_time=moment)
+    return J.read_partitioned(spark, path, J.SNAPSHOT_SCHEMA)
 
 
 def _stored_snapshots(spark: SparkSession, data_dir: str):
+    """The snapshot table brought up to date with the data folder."""
+    daily_snapshot_job(spark, data_dir)
     folder = table_folder(spark, data_dir)
-    path = f"{folder}/snapshots"
-    if not J.table_exists(spark, path):
-        daily_snapshot_job(spark, data_dir)
     sources = Sources(spark, data_dir)
     as_of = default_as_of(sources)
     windows = CAT.running_experiments(sources.table("experiments"), as_of)
-    return J.read_partitioned(spark, path, J.SNAPSHOT_SCHEMA), windows, folder, as_of
+    return J.read_partitioned(spark, f"{folder}/snapshots", J.SNAPSHOT_SCHEMA), windows, folder, as_of
 
 
 def snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,10 +27,8 @@ def parse_utc(text: Column) -> Column:
 
 
 def _as_ts(value) -> Column:
-    if isinstance(value, dt.datetime):
-        return F.lit(value).cast("timestamp_ntz")
-    if isinstance(value, dt.date):
-        return F.lit(dt.datetime.combine(value, dt.time())).cast("timestamp_ntz")
+    # From text: a datetime literal would be read in the local zone of the
+    # machine that plans the query.
     return F.lit(str(value)).cast("timestamp_ntz")
 
 

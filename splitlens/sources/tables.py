@@ -97,10 +97,9 @@ def date_range_filter(name: str, start, end) -> Column:
     col = F.col(ROW_DATE[name])
     end = _as_date(end)
     if isinstance(TABLES[name][ROW_DATE[name]].dataType, T.TimestampNTZType):
-        cond = col < F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())).cast(TS)
+        cond = col < F.lit(str(end + dt.timedelta(days=1))).cast(TS)
         if start is not None:
-            lo = dt.datetime.combine(_as_date(start), dt.time())
-            cond = (col >= F.lit(lo).cast(TS)) & cond
+            cond = (col >= F.lit(str(_as_date(start))).cast(TS)) & cond
         return cond
     cond = col <= F.lit(end)
     if start is not None:

@@ -91,7 +91,9 @@ def test_hand_worked_metric(spark, case_dir, job, col):
 
 
 def test_hand_worked_summary_and_uplift(spark, case_dir):
-    summary = {r["variation_id"]: r for r in Q.arm_summary(spark, case_dir).collect()}
+    every = Q.arm_summary(spark, case_dir).collect()
+    assert {"aov", "arpu", "cumulative_lt"} <= {r["metric"] for r in every}
+    summary = {r["variation_id"]: r for r in every if r["metric"] == "aov"}
     assert summary["0"]["mean"] == pytest.approx(11)
     assert summary["0"]["std"] == pytest.approx(1.414214, abs=1e-6)
     assert (summary["0"]["total_numerator"], summary["0"]["total_denominator"]) == (34, 3)
@@ -99,7 +101,7 @@ def test_hand_worked_summary_and_uplift(spark, case_dir):
     assert summary["1"]["std"] == pytest.approx(10.606602, abs=1e-6)
     assert (summary["1"]["total_numerator"], summary["1"]["total_denominator"]) == (25, 2)
     assert summary["0"]["distribution"] == [10.0, 12.0]
-    verdicts = Q.verdict(spark, case_dir).collect()
+    verdicts = Q.verdict(spark, case_dir).where("metric = 'aov'").collect()
     assert len(verdicts) == 1
     assert verdicts[0]["control_arm"] == "0"
     assert verdicts[0]["uplift"] == pytest.approx(0.136364, abs=1e-6)
