@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from splitlens.llm.labelled import labelled_sample, share_of_ones
 from splitlens.llm.rows import per_text
-from splitlens.llm.words import BYTE_CODE, SPACE, Words, covered, find_words, mix, segment_hashes, sum_by_document
+from splitlens.llm.words import BYTE_CODE, SPACE, Words, covered, find_words, mix, segment_hashes, sum_by_document, words_by_slice
 
 BUCKET_BITS = 15
 KINDS = 3  # single words, pairs of words, three bytes
@@ -90,18 +90,19 @@ def fit_quality(texts: pa.Array, label: np.ndarray, good_share: float = 0.5, ste
         model.bias = 5.0 if len(label) == 0 or label[0] else -5.0
         return model
     codes, values, docs = [], [], []
-    words = find_words(texts)
-    for bucket, a, b in gram_buckets(words):
-        for i, (x, y) in enumerate(zip(a, b)):
-            found, n = np.unique(bucket[x:y], return_counts=True)
-            codes.append(found)
-            values.append(n / max(y - x, 1))
-            docs.append(np.full(len(found), i))
+    for row, words in words_by_slice(texts):
+        for bucket, a, b in gram_buckets(words):
+            for i, (x, y) in enumerate(zip(a, b), row):
+                found, n = np.unique(bucket[x:y], return_counts=True)
+                codes.append(found.astype(np.int32))
+                values.append((n / max(y - x, 1)).astype(np.float32))
+                docs.append(np.full(len(found), i, np.int32))
     codes, values, docs = np.concatenate(codes), np.concatenate(values), np.concatenate(docs)
     test = np.arange(len(label)) % 5 == 4
     share = np.where(label == 1, 0.5 / max(np.sum(label[~test]), 1), 0.5 / max(np.sum(1 - label[~test]), 1)) * ~test
     size = np.sqrt(np.bincount(codes, values**2, len(model.weights)) / len(label)) + 1e-4
-    scaled = values / size[codes]
+    scaled = (values / size[codes]).astype(np.float32)
+    del values
     weights, mean, spread = np.zeros(len(size)), np.zeros(len(size)), np.zeros(len(size))
     bias = 0.0
     for t in range(1, steps + 1):

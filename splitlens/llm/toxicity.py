@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from splitlens.llm.labelled import labelled_sample, share_of_ones
 from splitlens.llm.quality import calibration, sigmoid
 from splitlens.llm.rows import per_text
-from splitlens.llm.words import Words, find_words
+from splitlens.llm.words import Words, find_words, words_by_slice
 
 WINDOW, STRIDE = 32, 16
 BUCKET_BITS = 16
@@ -144,14 +144,20 @@ class Network:
         return out
 
 
-def lean(bucket: np.ndarray, doc: np.ndarray, label: np.ndarray) -> np.ndarray:
-    """How much each bucket goes with toxic examples, from -1 to 1: its number
-    of toxic documents against the number expected, in standard deviations."""
-    pairs = np.unique(doc * (1 << BUCKET_BITS) + bucket)
-    doc, bucket = pairs >> BUCKET_BITS, pairs & ((1 << BUCKET_BITS) - 1)
-    size = np.bincount(bucket, minlength=1 << BUCKET_BITS)
-    toxic = np.bincount(bucket, label[doc], 1 << BUCKET_BITS)
-    return np.tanh((toxic - size * label.mean()) / np.sqrt(size * 0.25 + 4) / 4)
+def leanings(slices: list[tuple[int, Words]], label: np.ndarray, known: np.ndarray) -> list[np.ndarray]:
+    """How much each word bucket and each byte bucket goes with toxic examples,
+    from -1 to 1: its number of toxic documents among the ``known`` ones against
+    the number expected, in standard deviations."""
+    buckets_in_all = 1 << BUCKET_BITS
+    size, toxic = np.zeros((2, buckets_in_all)), np.zeros((2, buckets_in_all))
+    for row, words in slices:
+        for i, (found, bounds) in enumerate(zip(buckets(words), (words.first, words.bounds))):
+            for doc, (a, b) in enumerate(zip(bounds, bounds[1:]), row):
+                if known[doc]:
+                    own = np.unique(found[a:b])
+                    size[i, own] += 1
+                    toxic[i, own] += label[doc]
+    return list(np.tanh((toxic - size * label.mean()) / np.sqrt(size * 0.25 + 4) / 4))
 
 
 def fit_toxicity(texts: pa.Array, label: np.ndarray, toxic_share: float = 0.5, rounds: int = 6, rate: float = 0.02) -> Network:
@@ -169,14 +175,17 @@ def fit_toxicity(texts: pa.Array, label: np.ndarray, toxic_share: float = 0.5, r
         net.scale, net.shift = 0.0, prior
         return net
     test = np.arange(len(label)) % 5 == 4
-    words = find_words(texts)
-    of_word, of_byte = words.doc_of_word(), np.repeat(np.arange(len(label)), np.diff(words.bounds))
-    in_word, in_byte = buckets(words)
-    known_word, known_byte = ~test[of_word], ~test[of_byte]
-    word[:, 0] = lean(in_word[known_word], of_word[known_word], label)
-    char[:, 0] = lean(in_byte[:len(of_byte)][known_byte], of_byte[known_byte], label)
-    inputs, (at, doc) = net.inputs(words), windows_of(words)
-    strongest = np.where(at >= 0, inputs[at][..., 0], 0).max(axis=1)
+    slices = words_by_slice(texts)
+    word[:, 0], char[:, 0] = leanings(slices, label, ~test)
+    inputs, at, doc, n = [], [], [], 0
+    for row, words in slices:
+        places, owner = windows_of(words)
+        inputs.append(net.inputs(words)[:-1])
+        at.append(np.where(places >= 0, places + n, -1))
+        doc.append(owner + row)
+        n += len(words.starts)
+    inputs, at, doc = np.concatenate([*inputs, np.zeros((1, INPUTS), np.float32)]), np.concatenate(at), np.concatenate(doc)
+    strongest = np.where(at >= 0, inputs[:, 0][at], 0).max(axis=1)
     order = np.lexsort((strongest, doc))
     chosen = order[np.append(np.flatnonzero(np.diff(doc)), len(doc) - 1)]
     t, (mean, spread) = 0, [{k: np.zeros_like(v) for k, v in net.weights.items()} for _ in range(2)]

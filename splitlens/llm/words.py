@@ -126,6 +126,15 @@ def sum_by_document(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return total[first[1:]] - total[first[:-1]]
 
 
+def words_by_slice(texts) -> list[tuple[int, Words]]:
+    """The words of a text column in slices, each with its first row."""
+    out, row = [], 0
+    for batch in text_slices(iter([pa.record_batch([texts], ["text"])])):
+        out.append((row, find_words(batch.column("text"))))
+        row += batch.num_rows
+    return out
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches into slices of about ``SLICE_BYTES`` of text, so that the
     working arrays stay small; a longer document makes a slice of its own."""
