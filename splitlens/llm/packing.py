@@ -106,10 +106,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 4096, end
             yield pa.RecordBatch.from_arrays([pa.array(curve_keys(batch))], ["place"])
 
     ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    found = (rows.mapInArrow(keys, "place bigint").agg(F.percentile_approx("place", [i / ranges for i in range(1, ranges)] or [0.5], 20 * ranges).alias("cuts"))
-             .crossJoin(rows.agg(F.sum(F.octet_length("text")).alias("size"))).first())
-    fewer = max(1, -(-ranges * LEAST_RANGE_BYTES // max(found["size"] or 1, 1)))
-    cuts = np.array((found["cuts"] or [])[fewer - 1::fewer], np.int64)
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    shares = [i / ranges for i in range(1, ranges)] or [0.5]
+    found = rows.mapInArrow(keys, "place bigint").agg(F.percentile_approx("place", shares, 20 * ranges)).first()[0] or []
+    fewer = -(-ranges * LEAST_RANGE_BYTES // max(size, 1))
+    cuts = np.array(found[fewer - 1::fewer], np.int64)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, known = WordEncoder(shared.value), {}
