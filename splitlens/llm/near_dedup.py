@@ -8,8 +8,8 @@ ranks estimate similarity with less variance than independent hashes.
 
 Slots are grouped into bands. Documents that agree on a band are candidates,
 candidates are confirmed on their whole shingle sets, and confirmed links are
-joined into groups. Equal sets are merged before all this, and the documents of
-a band's bucket are compared with one centre at a time, never all with all.
+joined into groups. Equal sets are merged before all this, and documents are
+compared with centres of their buckets, never all with all.
 """
 
 from __future__ import annotations
@@ -18,17 +18,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitlens.llm.components import components
-from splitlens.llm.words import BASE, Words, find_words, mix, segment_hashes, sum_by_document, text_slices
+from splitlens.llm.words import BASE, Words, find_words, mix, segment_hashes, text_slices
 from splitlens.runtime import materialize
 
 SHINGLE = 5
 SLOTS, BAND = 128, 4
 PERCENT = 75
-QUIET_TURNS = 2
+FIRST_BANDS = 4
 
 
 def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -111,61 +111,118 @@ def sum_by_set(codes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return total[first[1:]] - total[first[:-1]]
 
 
-def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs of texts whose whole sets are similar enough."""
+    for batch in text_slices(batches, "text_a"):
+        sets = []
+        for side in ("text_a", "text_b"):
+            codes, first = shingle_sets(find_words(batch.column(side)))
+            sets.append([codes[i:j] for i, j in zip(first, first[1:])])
+        linked = []
+        for one, two in zip(*sets):
+            both = len(np.intersect1d(one, two, assume_unique=True))
+            linked.append(100 * both >= PERCENT * (len(one) + len(two) - both))
+        yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+
+def shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per text and shingle, with the size of the text's set."""
     for batch in text_slices(batches):
         codes, first = shingle_sets(find_words(batch.column("text")))
-        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([codes[a:b].tobytes() for a, b in zip(first, first[1:])], pa.binary())], ["node", "codes"])
+        sizes = np.diff(first)
+        nodes = batch.column("node").to_numpy(zero_copy_only=False)
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(nodes, sizes)), pa.array(np.repeat(sizes, sizes)), pa.array(codes.view(np.int64))], ["node", "n_shingles", "key"])
 
 
-def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The links whose whole sets are similar enough."""
-    for batch in batches:
-        linked = []
-        for a, b in zip(batch.column("codes_a").to_pylist(), batch.column("codes_b").to_pylist()):
-            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            both = np.count_nonzero(np.diff(np.sort(np.concatenate([a, b]))) == 0)
-            linked.append(100 * both >= PERCENT * (len(a) + len(b) - both))
-        yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+def band_buckets(classes: DataFrame) -> DataFrame:
+    """``band, key, node, n_shingles, place``: documents that share a band with others."""
+    bands = classes.select("node", "n_shingles", F.posexplode("bands").alias("band", "key"))
+    shared = bands.groupBy("key").agg(F.count("*").alias("size")).where("size > 1").select("key")
+    return bands.join(shared, "key").withColumn("place", F.lit(1))
 
 
-def bucket_members(classes: DataFrame) -> DataFrame:
-    """``key, node, n_shingles, size``: documents that share a band with others."""
-    bands = classes.select("node", "n_shingles", F.explode("bands").alias("key"))
-    shared = bands.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    return bands.join(shared, "key")
+def rare_shingle_buckets(texts: DataFrame) -> DataFrame:
+    """``key, node, n_shingles, place``: documents that share a rare shingle.
+
+    Every document lists its shingles from the rarest to the most frequent. Two
+    sets that are similar enough must meet before either list has passed 25 %:
+    the rarest shingle that they share comes after all that one set has alone.
+    So a passage that thousands of otherwise different documents contain brings
+    few of them together. ``place`` is the shingle's place in the list.
+    """
+    shingles = materialize(texts.select("node", "text").mapInArrow(shingle_rows, "node bigint, n_shingles bigint, key bigint"))
+    shared = shingles.groupBy("key").agg(F.count("*").alias("documents")).where("documents > 1")
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.coalesce("documents", F.lit(1)), "key"))
+    listed = shingles.join(shared, "key", "left").withColumn("place", place).where("documents is not null")
+    return listed.where(100 * (F.col("n_shingles") - F.col("place") + 1) >= PERCENT * F.col("n_shingles")).select("key", "node", "n_shingles", "place")
+
+
+def unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members, with their components, of buckets that may hold new links."""
+    members = members.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    buckets = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return materialize(members.join(buckets.where("low < high").select("key"), "key", "left_semi"))
 
 
-def candidates(members: DataFrame, turn: int) -> DataFrame:
-    """``a, b``: the documents of each bucket with the bucket's centre of this
-    turn, unless one component has both already. Every turn and every band
-    draw another centre; in odd turns, documents that are still alone go first."""
-    rank = F.struct((F.lit(turn % 2 == 1) & (F.col("component") != F.col("node"))).alias("joined"), F.xxhash64("node", "key", F.lit(turn)).alias("draw"))
-    centre = members.groupBy("key").agg(F.min(F.struct(rank.alias("rank"), "node", "n_shingles", "component")).alias("centre"))
-    alike = 100 * F.least("n_shingles", "centre.n_shingles") >= PERCENT * F.greatest("n_shingles", "centre.n_shingles")
-    pairs = members.join(centre, "key").where(alike & (F.col("component") != F.col("centre.component")))
-    return pairs.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
+def centres_of(members: DataFrame, centres: int) -> DataFrame:
+    """``key, centre``: up to ``centres`` members of every bucket, those of its
+    smallest components first, as they have most others to be compared with."""
+    part = F.pmod(F.xxhash64("node", "key"), F.lit(centres)).alias("part")
+    heads = members.groupBy("key", "component", part).agg(
+        F.count("*").alias("size"), F.min(F.struct(F.xxhash64("node").alias("draw"), "node", "n_shingles", "place")).alias("head"))
+    return heads.groupBy("key", "part").agg(F.min(F.struct("size", "head", "component")).alias("least")).select(
+        "key", F.struct("least.head.node", "least.head.n_shingles", "least.head.place", "least.component").alias("centre"))
+
+
+def compare(members: DataFrame, centres: DataFrame, texts: DataFrame) -> DataFrame:
+    """``a, b``: confirmed links between the members of buckets and their centres.
+
+    If a bucket's shingle is the first that two sets share, they have no more in
+    common than what follows it in both lists. Pairs for which that is too
+    little are left out; if they are similar, an earlier shingle's bucket has
+    them.
+    """
+    most = 1 + F.least(F.col("n_shingles") - F.col("place"), F.col("centre.n_shingles") - F.col("centre.place"))
+    enough = (100 + PERCENT) * most >= PERCENT * (F.col("n_shingles") + F.col("centre.n_shingles"))
+    pairs = members.join(centres, "key").where((F.col("component") != F.col("centre.component")) & enough)
+    pairs = materialize(pairs.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct())
+    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
+    both = texts.join(ends, "node").groupBy("a", "b").agg(F.collect_list("text").alias("texts"))
+    return both.select("a", "b", F.col("texts")[0].alias("text_a"), F.col("texts")[1].alias("text_b")).mapInArrow(confirm, "a bigint, b bigint")
 
 
 def confirmed_groups(classes: DataFrame, rows: DataFrame) -> DataFrame:
     """``node, component`` of all documents with a confirmed link.
 
-    A bucket of two is settled by one comparison. In larger ones a document
-    may be linked to others but not to the centre, so they get new centres
-    until ``QUIET_TURNS`` turns in a row find no link between components.
+    Members of a band's bucket are compared with one centre, first in a few
+    bands, which joins most copies, then in all. Documents of buckets that this
+    leaves unsettled meet again in buckets of rare shingles. There every centre
+    is compared with all members of other components and then leaves, until no
+    bucket has two components: no link between documents that share a band is
+    missed. Each turn takes four times as many centres as the one before.
     """
-    members = materialize(bucket_members(classes))
-    wanted = members.select("node").distinct()
-    sets = materialize(rows.join(wanted, "node", "left_semi").select("node", "text").mapInArrow(whole_sets, "node bigint, codes binary").dropDuplicates(["node"]))
-    first, second = (sets.select(F.col("node").alias(x), F.col("codes").alias(f"codes_{x}")) for x in "ab")
-    current, groups, turn, quiet = members.withColumn("component", F.col("node")), None, 0, 0
-    while quiet < QUIET_TURNS:
-        new = materialize(candidates(current, turn).join(first, "a").join(second, "b").mapInArrow(confirm, "a bigint, b bigint"))
-        quiet = quiet + 1 if new.isEmpty() else 0
-        if not quiet:
-            groups = components(new if groups is None else groups.toDF("a", "b").union(new))
-            current = materialize(members.where("size > 2").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
-        turn += 1
-    return rows.sparkSession.createDataFrame([], "node bigint, component bigint") if groups is None else groups
+    buckets = materialize(band_buckets(classes))
+    texts = materialize(rows.join(buckets.select("node").distinct(), "node", "left_semi").select("node", "text").dropDuplicates(["node"]))
+    groups = rows.sparkSession.createDataFrame([], "node bigint, component bigint")
+
+    def turn(members: DataFrame, centres: int) -> DataFrame:
+        nonlocal groups
+        members = unsettled(members, groups)
+        if members.isEmpty():
+            return members
+        chosen = materialize(centres_of(members, centres))
+        groups = components(groups.toDF("a", "b").union(compare(members, chosen, texts)))
+        gone = chosen.select("key", "centre.node")
+        return members.join(gone, ["key", "node"], "left_anti")
+
+    turn(buckets.where(F.col("band") < FIRST_BANDS), 1)
+    rest = unsettled(turn(buckets, 1), groups)
+    if rest.isEmpty():
+        return groups
+    members, centres = rare_shingle_buckets(texts.join(rest.select("node").distinct(), "node", "left_semi")), 1
+    while not (members := turn(members, centres)).isEmpty():
+        centres *= 4
+    return groups
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -127,6 +127,10 @@ def test_near_duplicate_groups_equal_all_pairs(spark, none):
             for _ in range(edits):
                 copy[rng.randrange(150)] = "x"
             texts.append(" ".join(copy))
+    # One passage fills most of many documents; only some have more in common.
+    passage = " ".join(str(rng.randint(0, 10**6)) for _ in range(80))
+    ends = [" ".join(str(rng.randint(0, 10**6)) for _ in range(12)) for _ in range(60)]
+    texts += [f"{end} {passage} {ends[i // 2]}" for i, end in enumerate(ends)] + [f"{ends[7]} {passage} x"]
     rows = [(i, t) for i, t in enumerate([*texts, texts[0], "", None, "a b", "A  b", " "])]
     sets, group = [shingles(t) for _, t in rows], list(range(len(rows)))
     for i in range(len(rows)):
