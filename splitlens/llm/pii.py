@@ -4,12 +4,13 @@ Four patterns find e-mail addresses, IP addresses, card and phone numbers.
 The words that hold a digit or an ``@`` are the nodes of a conditional random
 field with two labels, personal or not. Neighbouring nodes are linked, and so
 are distant ones that repeat each other: the same digits, or the same name
-before the ``@``. Loopy message passing carries a label along the links, so a
-number that a pattern finds once is also found where it is written in another
-way. The patterns' own spans are fixed to personal and always stay.
+before the ``@``. Loopy message passing carries a label along the links. The
+patterns' own spans are held at personal and always stay. So is every word that
+repeats one of them, however often it comes: a number that a pattern finds once
+is also found wherever it is written in another way.
 
-Repeats are linked one to the next, so links grow with the words, not with
-their square.
+Other repeats are linked one to the next, so links grow with the words, not
+with their square.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -89,17 +91,19 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 @dataclass
 class Nodes:
     """Words of one text with a digit or ``@``: their spans, shapes, the kind
-    of the pattern span that covers them (-1: none) and two sets of links."""
+    of the pattern span that covers them (-1: none), the kind of the one that
+    they repeat without matching themselves (-1: none) and two sets of links."""
 
     spans: list[tuple[int, int]] = field(default_factory=list)
     shapes: list[str] = field(default_factory=list)
     kinds: list[int] = field(default_factory=list)
+    again: list[int] = field(default_factory=list)
     near: list[tuple[int, int]] = field(default_factory=list)
     same: list[tuple[int, int]] = field(default_factory=list)
 
 
 def find_nodes(text: str, found: list[tuple[int, int, int]]) -> Nodes:
-    nodes, last, end = Nodes(), {}, 0
+    nodes, places, end = Nodes(), defaultdict(list), 0
     by_start, open_at = sorted((a, b, k) for k, a, b in found), 0
     for match in MARKED.finditer(text):
         first = 1 + max(text.rfind(c, end, match.start()) for c in " \n\t\r\v\f")
@@ -123,9 +127,15 @@ def find_nodes(text: str, found: list[tuple[int, int, int]]) -> Nodes:
         if "@" in word:
             keys.append(word.partition("@")[0].lower() + "@")
         for key in keys:
-            if key in last:
-                nodes.same.append((last[key], i))
-            last[key] = i
+            places[key].append(i)
+    nodes.again = [-1] * len(nodes.spans)
+    for same in places.values():
+        matched = [i for i in same if nodes.kinds[i] >= 0]
+        if matched:
+            for i in same:
+                if nodes.kinds[i] < 0:
+                    nodes.again[i] = nodes.kinds[matched[0]]
+        nodes.same += pairwise(matched or same)
     return nodes
 
 
@@ -141,7 +151,8 @@ class Field:
 
     def personal(self, nodes: Nodes) -> np.ndarray:
         """Probability of each node after message passing."""
-        own = np.array([8.0 if k >= 0 else self.shape.get(s, self.other) for s, k in zip(nodes.shapes, nodes.kinds)])
+        own = np.array([np.inf if max(k, again) >= 0 else self.shape.get(s, self.other)
+                        for s, k, again in zip(nodes.shapes, nodes.kinds, nodes.again)])
         links = np.array(nodes.near + nodes.same, np.int64).reshape(-1, 2)
         pull = np.tanh(np.repeat([self.near, self.same], [len(nodes.near), len(nodes.same)]) / 2)
         source, target, pull = np.concatenate([links[:, 0], links[:, 1]]), np.concatenate([links[:, 1], links[:, 0]]), np.tile(pull, 2)
@@ -157,17 +168,15 @@ def fit_field(texts: Sequence[str | None], steps: int = 200) -> Field:
     """Fit to the labels that the patterns give, by pseudo-likelihood: every
     node is explained by its shape and its linked nodes' labels.
 
-    A word that repeats a pattern's find without matching itself is what the
-    field is there to decide, so its label counts as unknown. Without examples
-    the links keep ``LINKS``.
+    A word that repeats a pattern's find without matching itself is no example
+    of either label, so it counts as unknown. Without examples the links keep
+    ``LINKS``.
     """
     counts, kinds, rows = Counter(), defaultdict(Counter), []
     for text in texts:
         nodes = find_nodes(text or "", pattern_spans(text or ""))
         label = np.array(nodes.kinds) >= 0
-        pulls, sure = np.zeros((len(label), 2)), np.ones(len(label), bool)
-        for i, j in nodes.same:
-            sure[[i, j]] &= [label[i] or not label[j], label[j] or not label[i]]
+        pulls, sure = np.zeros((len(label), 2)), np.array(nodes.again) < 0
         for column, links in enumerate((nodes.near, nodes.same)):
             for i, j in links:
                 pulls[i, column] += sure[j] * (1 if label[j] else -1)
@@ -197,7 +206,7 @@ def personal_spans(text: str, model: Field) -> list[tuple[int, int, int, bool]]:
     if found:  # without any, nothing can be carried to other words
         nodes = find_nodes(text, found)
         chance = model.personal(nodes)
-        kind_of = dict(enumerate(nodes.kinds))
+        kind_of = dict(enumerate(map(max, nodes.kinds, nodes.again)))
         for i, j in [*nodes.same, *reversed([(j, i) for i, j in nodes.same])]:
             kind_of[j] = kind_of[i] if kind_of[j] < 0 else kind_of[j]
         for i in np.flatnonzero(chance >= PERSONAL_FROM):

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from splitlens.llm.encoding import WordEncoder
 from splitlens.llm.near_dedup import near_duplicates, signatures, without_near_duplicates
 from splitlens.llm.packing import hilbert_index, pack_documents
-from splitlens.llm.pii import KINDS, find_personal_data, pattern_spans
+from splitlens.llm.pii import KINDS, find_personal_data, fit_field, masked, pattern_spans, personal_spans
 from splitlens.llm.quality import judge_quality
 from splitlens.llm.substring_dedup import remove_repeats
 from splitlens.llm.token_counts import count_tokens
@@ -174,6 +174,14 @@ def test_personal_data_patterns_and_repeats(spark, docs, none):
     assert find_personal_data(docs).count() == docs.count() and find_personal_data(none).count() == 0
 
 
+@pytest.mark.parametrize("times", [2, 10, 100])
+def test_every_repeat_of_a_found_number_is_found(times):
+    # Made-up numbers.
+    texts = [f"call +4930{i:07d} soon" + f" or 4930{i:07d} at 9" * times for i in range(20)]
+    for model in (fit_field(texts), fit_field([])):
+        assert all(masked(t, personal_spans(t, model)) == "call <phone> soon" + " or <phone> at 9" * times for t in texts)
+
+
 def test_quality_measures_and_held_out_verdicts(spark, docs, none):
     rng = random.Random(4)
     good = lambda: " ".join(rng.choices(["river", "stone", "walks", "under", "green", "light", "seven", "house"], k=60))
