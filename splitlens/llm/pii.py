@@ -7,7 +7,9 @@ are distant ones that repeat each other: the same digits, or the same name
 before the ``@``. Loopy message passing carries a label along the links. The
 patterns' own spans are held at personal and always stay. So is every word that
 repeats one of them, however often it comes: a number that a pattern finds once
-is also found wherever it is written in another way.
+is also found wherever it is written in another way, be it in several words. A
+phone number may lose or change its prefix: seven last digits in common are
+enough, as chance brings them together once in ten million.
 
 Other repeats are linked one to the next, so links grow with the words, not
 with their square.
@@ -16,6 +18,7 @@ with their square.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -41,6 +44,9 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NUMBERS = re.compile(r"[0-9+][ ().0-9+-]{6,}")  # every match of the last three lies in one of these
 DIGITS = re.compile("[^0-9]+")
 MARKED = re.compile(r"[0-9@]\S*")
+RUN = re.compile(r"[0-9](?:[\s().+/\u2010-\u2013-]{0,3}[0-9])*")  # digit groups that may be one number
+GROUP = re.compile(r"\(0\)|[0-9]+")  # (0) is dialled or not, so it is no part of a number
+LEAST_DIGITS = 7  # that tell a number from others
 SHAPE = str.maketrans({c: "9" for c in "0123456789"})
 
 FIT_DOCUMENTS = 2_000
@@ -88,11 +94,44 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(out)
 
 
+def joined_digits(text: str) -> str:
+    return DIGITS.sub("", text.replace("(0)", ""))
+
+
+def repeated_numbers(text: str, found: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """``(start, end, kind)`` of digit groups outside the spans in ``found``
+    that together repeat the number in one of them."""
+    known = {}
+    for kind, a, b in found:
+        digits = joined_digits(text[a:b])
+        for n in range(LEAST_DIGITS if KINDS[kind] == "phone" else max(len(digits), LEAST_DIGITS), len(digits) + 1):
+            known.setdefault(digits[-n:], kind)
+    lengths = sorted({len(x) for x in known}, reverse=True)
+    out, at = [], 0
+    for a, b in [*sorted((a, b) for _, a, b in found), (len(text), len(text))] if known else []:
+        for run in RUN.finditer(text, at, max(a, at)):
+            groups = [g.span() for g in GROUP.finditer(text, *run.span()) if text[g.start()] != "("]
+            digits = "".join(text[x:y] for x, y in groups)
+            ends = np.cumsum([y - x for x, y in groups]).tolist()
+            free = 0  # digits before this one belong to the repeat before
+            for i, end in enumerate(ends):
+                n = next((n for n in lengths if n <= end - free and digits[end - n:end] in known), 0)
+                if n:
+                    start = groups[bisect_right(ends, end - n)][0]
+                    while start > at and text[start - 1] in "+(":
+                        start -= 1
+                    out.append((start, groups[i][1], known[digits[end - n:end]]))
+                    free = end
+        at = max(at, b)
+    return out
+
+
 @dataclass
 class Nodes:
-    """Words of one text with a digit or ``@``: their spans, shapes, the kind
-    of the pattern span that covers them (-1: none), the kind of the one that
-    they repeat without matching themselves (-1: none) and two sets of links."""
+    """Words of one text with a digit or ``@``, and numbers that repeat a
+    pattern's find in place of their words: their spans, shapes, the kind of
+    the pattern span that covers them (-1: none), the kind of the one that they
+    repeat without matching themselves (-1: none) and two sets of links."""
 
     spans: list[tuple[int, int]] = field(default_factory=list)
     shapes: list[str] = field(default_factory=list)
@@ -105,6 +144,7 @@ class Nodes:
 def find_nodes(text: str, found: list[tuple[int, int, int]]) -> Nodes:
     nodes, places, end = Nodes(), defaultdict(list), 0
     by_start, open_at = sorted((a, b, k) for k, a, b in found), 0
+    repeats, next_repeat, repeated_to = repeated_numbers(text, found), 0, 0
     for match in MARKED.finditer(text):
         first = 1 + max(text.rfind(c, end, match.start()) for c in " \n\t\r\v\f")
         a, b = max(first, end), match.end()
@@ -115,20 +155,27 @@ def find_nodes(text: str, found: list[tuple[int, int, int]]) -> Nodes:
             b -= 1
         while open_at < len(by_start) and by_start[open_at][1] <= a:
             open_at += 1
-        word, i = text[a:b], len(nodes.spans)
         kind = next((k for x, y, k in by_start[open_at:open_at + 4] if x < b and y > a), -1)
-        nodes.spans.append((a, b))
-        nodes.shapes.append(re.sub(r"[^\W\d_]+", "a", word.translate(SHAPE))[:40])
-        nodes.kinds.append(kind)
-        if i and a - nodes.spans[i - 1][1] <= NEAR:
-            nodes.near.append((i - 1, i))
-        digits = DIGITS.sub("", word)
-        keys = [digits] if len(digits) >= 7 else []
-        if "@" in word:
-            keys.append(word.partition("@")[0].lower() + "@")
-        for key in keys:
-            places[key].append(i)
-    nodes.again = [-1] * len(nodes.spans)
+        parts = []
+        while next_repeat < len(repeats) and repeats[next_repeat][0] < b:
+            x, repeated_to, again = repeats[next_repeat]
+            parts.append((x, repeated_to, -1, again))
+            next_repeat += 1
+        if kind >= 0 or repeated_to <= a:
+            parts.insert(0, (a, b, kind, -1))
+        for a, b, kind, again in parts:
+            word, i = text[a:b], len(nodes.spans)
+            if i and a - nodes.spans[i - 1][1] <= NEAR:
+                nodes.near.append((i - 1, i))
+            nodes.spans.append((a, b))
+            nodes.shapes.append(re.sub(r"[^\W\d_]+", "a", word.translate(SHAPE))[:40])
+            nodes.kinds.append(kind)
+            nodes.again.append(again)
+            digits = DIGITS.sub("", word)
+            if len(digits) >= LEAST_DIGITS and again < 0:
+                places[digits, kind >= 0].append(i)
+            if "@" in word:
+                places[word.partition("@")[0].lower()].append(i)
     for same in places.values():
         matched = [i for i in same if nodes.kinds[i] >= 0]
         if matched:

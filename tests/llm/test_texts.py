@@ -182,6 +182,19 @@ def test_every_repeat_of_a_found_number_is_found(times):
         assert all(masked(t, personal_spans(t, model)) == "call <phone> soon" + " or <phone> at 9" * times for t in texts)
 
 
+@pytest.mark.parametrize("found, again, kind", [
+    ("+1 (555) 010-9999", ["555-010-9999", "15550109999", "555 010 9999", "(555) 010 9999", "010-9999", "555\n010\n9999"], "phone"),
+    ("+44 20 7946 0958", ["020 7946 0958", "442079460958", "0044 (0)20 7946 0958", "7946 0958"], "phone"),
+    ("4539 5787 6362 1486", ["4539.5787.6362.1486", "4539  5787  6362  1486", "4539/5787/6362/1486"], "card"),
+])
+def test_repeats_in_other_groups_of_digits_are_found(found, again, kind):
+    # Made-up numbers.
+    model = fit_field([])
+    for other in again:
+        for text in ("on 12 May {0}, then {1}; {1} x 3, not 555 010 1234", "{1} and {1} are {0} of 2024-01-02"):
+            assert masked(text.format(found, other), personal_spans(text.format(found, other), model)) == text.format(*[f"<{kind}>"] * 2)
+
+
 def test_quality_measures_and_held_out_verdicts(spark, docs, none):
     rng = random.Random(4)
     good = lambda: " ".join(rng.choices(["river", "stone", "walks", "under", "green", "light", "seven", "house"], k=60))
