@@ -2,9 +2,8 @@
 
 Multi-metric reports compute each metric's long rows separately and
 materialise them (a parquet table in the checkpoint folder when the cluster
-names one), so that a metric that fails is recorded and the others go on, and
-the statistics run as one grouped pass over a small union instead of one huge
-plan.
+names one), so that summaries can record a metric that fails and go on, and the
+statistics run as one grouped pass over a small union instead of one huge plan.
 """
 
 from __future__ import annotations
@@ -108,12 +107,10 @@ def all_verdicts_report(ctx: Analysis, category: str | None = None, seed=S.DEFAU
                         control: str | None = None, draws: int = S.DEFAULT_DRAWS) -> DataFrame:
     """Every metric of a category (or all 36) compared with control: one
     verdict row per experiment, metric and treatment arm, from one grouped
-    pass over the metrics' materialised rows. A failing metric is left out
-    (``full_report`` records the failure)."""
-    rows, _ = metric_rows_checked(ctx, metric_keys(category))
-    if rows is None:
-        rows = ctx.spark.createDataFrame([], _row_schema())
-    return S.compare_arms(rows, seed, draws, control)
+    pass over the metrics' materialised rows. A metric that fails raises its
+    error, as its absence would look like a metric without rows
+    (``full_report`` records failures and goes on)."""
+    return S.compare_arms(metric_rows(ctx, metric_keys(category)), seed, draws, control)
 
 
 def metric_trend_report(ctx: Analysis, metric: str) -> DataFrame:
@@ -124,11 +121,8 @@ def metric_trend_report(ctx: Analysis, metric: str) -> DataFrame:
 
 def all_metric_trends(ctx: Analysis, category: str | None = None) -> DataFrame:
     """Trends (numerator and denominator gaps filled with 0) of every metric
-    of a category, or of all 36; a failing metric is left out."""
-    rows, _ = metric_rows_checked(ctx, metric_keys(category))
-    if rows is None:
-        rows = ctx.spark.createDataFrame([], _row_schema())
-    return TR.trend(rows, fill=0).select(
+    of a category, or of all 36; a metric that fails raises its error."""
+    return TR.trend(metric_rows(ctx, metric_keys(category)), fill=0).select(
         "experiment_id", "metric", "category", "variation_id", "event_date", "value",
         "numerator", "denominator")
 

@@ -92,5 +92,8 @@ def test_failing_metric_gets_error_row(spark, case_dir, monkeypatch):
     errors = [r for r in rows if r["status"] == "error"]
     assert [(r["metric"], r["variation_id"], r["mean"]) for r in errors] == [("edit", None, None)]
     assert "cumulative_lt" in {r["metric"] for r in rows if r["status"] == "ok"}
+    for report in (RP.all_verdicts_report, RP.all_metric_trends):
+        with pytest.raises(RuntimeError, match="made-up failure"):
+            report(ctx, "engagement")
     with pytest.raises(ValueError):
         RP.category_report(ctx, "unknown")
