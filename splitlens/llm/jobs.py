@@ -81,7 +81,7 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates of every document, named by its smallest
     id, and whether the document is the one that stays."""
-    return near_duplicates(read(spark, data_dir, "documents")).drop("node")
+    return near_duplicates(read(spark, data_dir, "documents")).drop("node", "component")
 
 
 # The weights of the default mixture. Sources belong to four domains by their

@@ -226,14 +226,16 @@ def confirmed_groups(classes: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept, node`` for every row.
+    """``doc_id, n_shingles, component_id, kept, node, component`` for every row.
 
     Documents are linked if at least 75 % of their joint shingles are common
     to both; ``component_id`` is the smallest id that links lead to, and
     ``kept`` marks the row with that id. Null and empty texts have no shingles
     and stand alone. Repeated rows are linked with each other, an id that
     repeats over different texts is treated as separate documents, and an
-    empty table gives no rows. ``node`` is a hash of id and text.
+    empty table gives no rows. ``node`` is a hash of id and text, and
+    ``component`` is the same for all rows of a group and for no others, also
+    where groups share an id.
     """
     rows = with_node(docs, doc_id, text)
     id_type = rows.schema["doc_id"].dataType.simpleString()
@@ -242,10 +244,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                           .agg(F.min("node").alias("node"), F.min("doc_id").alias("least"), F.first("bands").alias("bands")))
     groups = classes.select("set1", "set2", "n_shingles", "node", "least").join(confirmed_groups(classes, rows), "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = groups.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = groups.join(least, "component").select("set1", "set2", "n_shingles", "component_id")
+    named = groups.join(least, "component").select("set1", "set2", "n_shingles", "component", "component_id")
     out = described.drop("bands").join(named, ["set1", "set2", "n_shingles"], "left")
     out = out.withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
-    return out.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"), "node")
+    return out.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"), "node",
+                      F.coalesce("component", "node").alias("component"))
 
 
 def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -256,7 +259,6 @@ def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str =
     are near-duplicates of others.
     """
     found = near_duplicates(docs, doc_id, text)
-    group = F.coalesce(F.col("component_id").cast("string"), F.concat(F.lit("node "), "node"))
-    stays = found.groupBy(group).agg(F.min_by("node", F.struct(~F.col("kept"), "node")).alias("__node")).select("__node").distinct()
+    stays = found.groupBy("component").agg(F.min_by("node", F.struct(~F.col("kept"), "node")).alias("__node")).select("__node").distinct()
     rows = docs.withColumn("__node", F.xxhash64(F.col(doc_id), F.col(text)))
     return rows.join(stays, "__node").dropDuplicates(["__node"]).select(docs.columns)

@@ -153,6 +153,12 @@ def test_odd_rows_survive_near_dedup(docs):
     assert left.where("doc_id = 3").count() == 1 and left.where("text is null and doc_id is null").count() == 1
 
 
+def test_texts_that_share_an_id_are_separate_documents(spark):
+    rows = [(1, "a b c d e f"), (1, "u v w x y z"), (2, "a b c d e f"), (3, ""), (3, None), (3, "k l m n o p")]
+    left = without_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert Counter(map(tuple, left)) == Counter(r for r in rows if r[0] != 2)
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(3)
     codes = rng.integers(0, 2**63, 900, dtype=np.uint64)
