@@ -1,4 +1,4 @@
-"""Column helpers: exact half-up ratio rounding and hashed normal draws."""
+"""Column helpers: exact half-up ratio rounding, hashed normal draws and tail probabilities."""
 
 from splitlens.functions.draws import hashed_normal
 from splitlens.functions.numeric import round_ratio, round_ratio_int, round_value, unscaled

@@ -28,13 +28,38 @@ EPOCH_NTZ = "1970-01-01 00:00:00"
 
 def scoped(assignments: DataFrame, windows: DataFrame, need_ts: bool = False) -> DataFrame:
     """Exposure rows of the windowed experiments with ``start_date`` and
-    ``end_date`` attached."""
+    ``end_date`` attached.
+
+    Where several windows analyse one experiment, each has an ``experiment_id``
+    of its own and names the experiment of the log in ``logged_as``; a row then
+    appears once per window, under the window's id.
+    """
     rows = assignments.where(F.col("user_id").isNotNull() & F.col("variation_id").isNotNull())
     if need_ts:
         rows = rows.where(F.col("timestamp_assigned").isNotNull())
+    if "logged_as" in windows.columns:
+        return (rows.withColumnRenamed("experiment_id", "logged_as")
+                .join(F.broadcast(windows), "logged_as").drop("logged_as"))
     return rows.join(F.broadcast(windows), "experiment_id")
 
 
+def compact_log(assignments: DataFrame, windows: DataFrame) -> DataFrame:
+    """The exposure log of the windowed experiments, cut to the rows that
+    attribution needs: the earliest and the latest exposure per experiment,
+    user, arm, log day and day of exposure (one row without a timestamp where
+    all lack it). Every rule of this module gives the same answer on it as on
+    the whole log, since their bounds on timestamps are whole days."""
+    name = "logged_as" if "logged_as" in windows.columns else "experiment_id"
+    named = windows.select(F.col(name).alias("experiment_id")).distinct()
+    ts = F.col("timestamp_assigned")
+    return (assignments.where(F.col("user_id").isNotNull() & F.col("variation_id").isNotNull())
+            .join(F.broadcast(named), "experiment_id", "left_semi")
+            .groupBy("experiment_id", "user_id", "variation_id", "event_date", F.to_date(ts).alias("day"))
+            .agg(F.array_distinct(F.array(F.min(ts), F.max(ts))).alias("ends"))
+            .select("experiment_id", "user_id", "variation_id", "event_date",
+                    F.explode("ends").alias("timestamp_assigned")))
+
+
 def _micros(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit(EPOCH_NTZ).cast("timestamp_ntz"), ts)
 

@@ -1,9 +1,11 @@
 """The analysis context: raw sources plus the windows being analysed.
 
 A window is ``(experiment_id, start_date, end_date)``, both ends inclusive, one
-row per experiment. Windows come from the experiment catalogue, so their count
-is bounded by the number of experiments, never by event volume; that is why
-they are broadcast to every join that needs them.
+row per experiment. To analyse several windows of one experiment at once, each
+gets an ``experiment_id`` of its own and names the experiment in ``logged_as``.
+Windows come from the experiment catalogue, so their count is bounded by the
+number of experiments and phases, never by event volume; that is why they are
+broadcast to every join that needs them.
 """
 
 from __future__ import annotations
@@ -44,17 +46,20 @@ class Analysis:
     def build(cls, sources: Sources, windows: DataFrame, shared: bool = False) -> "Analysis":
         """Analysis of ``windows``; with ``shared`` the intermediates used by
         several metrics (attributions, first visits) are materialised once."""
+        named = [F.col("logged_as").cast("string")] if "logged_as" in windows.columns else []
+        schema = T.StructType(WINDOW_SCHEMA.fields + [T.StructField("logged_as", T.StringType()) for _ in named])
         windows = windows.select(
             F.col("experiment_id").cast("string"),
             F.col("start_date").cast("date"),
             F.col("end_date").cast("date"),
+            *named,
         ).where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
         # The windows are a dimension of one row per catalogued experiment, so
         # they are brought to the driver once: every later plan then joins a
         # small local relation instead of re-reading and re-parsing the
         # catalogue, and the date bounds for scan pruning come for free.
         rows = windows.collect()
-        local = sources.spark.createDataFrame(rows, WINDOW_SCHEMA)
+        local = sources.spark.createDataFrame(rows, schema)
         if rows:
             lo, hi = min(r["start_date"] for r in rows), max(r["end_date"] for r in rows)
         else:
@@ -66,7 +71,14 @@ class Analysis:
         return self.sources.spark
 
     def bcast_windows(self) -> DataFrame:
-        return F.broadcast(self.windows)
+        return F.broadcast(self.windows.drop("logged_as"))
+
+    def exposures(self) -> DataFrame:
+        """The exposure log. An analysis of several metrics reads the raw log
+        once and attributes users from its compact form."""
+        from splitlens.operators.attribution import compact_log
+        log = self.sources.table("assignments")
+        return self.memo("exposures", lambda: compact_log(log, self.windows)) if self.shared else log
 
     def scan(self, name: str, lookahead_days: int = 0, history: bool = False) -> DataFrame:
         """Rows of ``name`` from the first window day (or all history) up to

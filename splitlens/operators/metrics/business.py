@@ -28,7 +28,7 @@ def _order_days(ctx: Analysis, lookahead_days: int = 0, types=A.PAID_TYPES) -> D
 def aov(ctx: Analysis) -> DataFrame:
     """Average order value per arm-day for users from their first in-window
     exposure to that arm onward; a user in two arms counts in both."""
-    exposure = A.assign_arm_exposure(ctx.sources.table("assignments"), ctx.windows)
+    exposure = A.assign_arm_exposure(ctx.exposures(), ctx.windows)
     exposure = exposure.join(ctx.bcast_windows(), "experiment_id")
     orders = _order_days(ctx)
     joined = (exposure.join(orders, "user_id")

@@ -50,7 +50,7 @@ def daily_arm(ctx: Analysis, rule: str) -> DataFrame:
     }
 
     def build():
-        asg = ctx.sources.table("assignments")
+        asg = ctx.exposures()
         rows = builders[rule](asg, ctx.windows)
         return attach_window(rows, ctx).where(in_window())
 
@@ -79,7 +79,7 @@ def user_arm(ctx: Analysis, rule: str) -> DataFrame:
     }
 
     def build():
-        asg = ctx.sources.table("assignments")
+        asg = ctx.exposures()
         return attach_window(builders[rule](asg, ctx.windows), ctx)
 
     return ctx.memo(("user", rule), build)

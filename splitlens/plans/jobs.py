@@ -203,7 +203,7 @@ def snapshot_summary(snapshots: DataFrame, windows: DataFrame, seed=S.DEFAULT_SE
     rows = _window_rows(snapshots, windows)
     summary = S.arm_summary(rows)
     ci = S.credible_interval(S.posterior_draws(summary, seed))
-    return summary.join(ci, S.ARM).select(
+    return summary.join(ci, S.arm_of(summary)).select(
         "experiment_id", "metric", "category", "variation_id", "mean", "std", "n",
         "total_numerator", "total_denominator", "ci_low", "ci_high")
 

@@ -50,7 +50,7 @@ def summarize(rows: DataFrame, seed=S.DEFAULT_SEED, draws: int = S.DEFAULT_DRAWS
     """Arm summaries with credible intervals, status 'ok'."""
     summary = S.arm_summary(rows)
     ci = S.credible_interval(S.posterior_draws(summary, seed, draws))
-    out = summary.join(ci, S.ARM).withColumn("status", F.lit("ok"))
+    out = summary.join(ci, S.arm_of(summary)).withColumn("status", F.lit("ok"))
     if "category" not in out.columns:
         cats = F.create_map(*[x for k, m in METRICS.items() for x in (F.lit(k), F.lit(m.category))])
         out = out.withColumn("category", cats[F.col("metric")])

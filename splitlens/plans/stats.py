@@ -1,7 +1,7 @@
 """Arm comparison: summaries, posterior draws, intervals, uplift and verdicts.
 
-Everything is grouped by (experiment, metric, arm), so one job compares every
-arm of every metric of every experiment. The sample of an arm is its list of
+Everything is grouped by (experiment, metric, arm), and by phase where the rows
+have one, so one job compares every arm of every metric of every experiment. The sample of an arm is its list of
 metric rows (daily values, and country-days or cohort days where a metric has
 them): each row counts as one observation, whatever it stands for, and the
 mean is the plain average of those values, not total numerator over total
@@ -20,12 +20,20 @@ from pyspark.sql import functions as F
 
 from splitlens.functions.draws import hashed_normal
 
-GROUP = ["experiment_id", "metric"]
-ARM = ["experiment_id", "metric", "variation_id"]
 DEFAULT_SEED = 42
 DEFAULT_DRAWS = 1000
 
 
+def group_of(rows: DataFrame) -> list[str]:
+    """The columns that name one comparison of arms: experiment and metric, and
+    the phase where the rows tell phases apart."""
+    return ["experiment_id", *[c for c in rows.columns if c == "phase_idx"], "metric"]
+
+
+def arm_of(rows: DataFrame) -> list[str]:
+    return [*group_of(rows), "variation_id"]
+
+
 def arm_summary(rows: DataFrame) -> DataFrame:
     """Per (experiment, metric, arm): mean, sample std (NULL for one value),
     count, numerator and denominator totals, and the values in date order.
@@ -33,7 +41,7 @@ def arm_summary(rows: DataFrame) -> DataFrame:
     Rows with a NULL value or NULL arm are dropped, from the totals too.
     ``category`` is carried along when the rows have it.
     """
-    keys = ARM + (["category"] if "category" in rows.columns else [])
+    keys = arm_of(rows) + (["category"] if "category" in rows.columns else [])
     kept = rows.where(F.col("value").isNotNull() & F.col("variation_id").isNotNull())
     ordered = F.sort_array(F.collect_list(F.struct(
         F.col("event_date"), F.col("segment"), F.col("cohort_day"), F.col("value"))))
@@ -53,35 +61,36 @@ def posterior_draws(summary: DataFrame, seed=DEFAULT_SEED, draws: int = DEFAULT_
     When std is NULL or 0 every draw equals the mean.
     """
     idx = F.explode(F.sequence(F.lit(0), F.lit(draws - 1))).alias("draw_idx")
-    out = summary.select(*ARM, "mean", "std", "n", idx)
+    out = summary.select(*arm_of(summary), "mean", "std", "n", idx)
     z = hashed_normal(seed, F.col("experiment_id"), F.col("metric"), F.col("variation_id"),
                       F.col("draw_idx"))
     spread = F.col("std") / F.sqrt(F.col("n").cast("double"))
     draw = F.when(F.col("std").isNull() | (F.col("std") == 0), F.col("mean")) \
         .otherwise(F.col("mean") + z * spread)
-    return out.select(*ARM, F.col("draw_idx").cast("int").alias("draw_idx"), draw.alias("draw"))
+    return out.select(*arm_of(out), F.col("draw_idx").cast("int").alias("draw_idx"), draw.alias("draw"))
 
 
 def credible_interval(draws: DataFrame) -> DataFrame:
     """2.5th and 97.5th percentiles of each arm's draws (linear interpolation)."""
     q = F.percentile(F.col("draw"), F.array(F.lit(0.025), F.lit(0.975)))
-    return (draws.groupBy(*ARM).agg(q.alias("q"))
-            .select(*ARM, F.col("q")[0].alias("ci_low"), F.col("q")[1].alias("ci_high")))
+    return (draws.groupBy(*arm_of(draws)).agg(q.alias("q"))
+            .select(*arm_of(draws), F.col("q")[0].alias("ci_low"), F.col("q")[1].alias("ci_high")))
 
 
 def _control(summary: DataFrame, control: str | None) -> DataFrame:
     """Control arm per (experiment, metric): the lowest arm unless given; no
     row for groups with fewer than two arms or without the given control."""
-    groups = (summary.groupBy(*GROUP)
+    group = group_of(summary)
+    groups = (summary.groupBy(*group)
               .agg(F.min("variation_id").alias("lowest"), F.count(F.lit(1)).alias("arms"))
               .where(F.col("arms") >= 2))
     chosen = F.col("lowest") if control is None else F.lit(control)
-    ctl = groups.select(*GROUP, chosen.alias("control_arm"))
-    present = summary.select(*GROUP, F.col("variation_id").alias("control_arm"),
+    ctl = groups.select(*group, chosen.alias("control_arm"))
+    present = summary.select(*group, F.col("variation_id").alias("control_arm"),
                              F.col("mean").alias("control_mean"),
                              F.col("total_numerator").alias("control_total_numerator"),
                              F.col("total_denominator").alias("control_total_denominator"))
-    return ctl.join(present, GROUP + ["control_arm"])
+    return ctl.join(present, group + ["control_arm"])
 
 
 def _ratio_or_zero(t: Column, c: Column) -> Column:
@@ -91,22 +100,23 @@ def _ratio_or_zero(t: Column, c: Column) -> Column:
 def uplift_draws(summary: DataFrame, draws: DataFrame, control: str | None = None) -> DataFrame:
     """Per treatment arm and draw index: (t - c) / c against the control's
     draw of the same index (0 when c is 0), with the point uplift."""
+    group, arm = group_of(summary), arm_of(summary)
     ctl = _control(summary, control)
-    arms = (summary.join(ctl, GROUP).where(F.col("variation_id") != F.col("control_arm"))
-            .select(*ARM, "control_arm", "mean", "control_mean", "total_numerator",
+    arms = (summary.join(ctl, group).where(F.col("variation_id") != F.col("control_arm"))
+            .select(*arm, "control_arm", "mean", "control_mean", "total_numerator",
                     "total_denominator", "control_total_numerator", "control_total_denominator"))
-    c_draws = draws.select(*GROUP, F.col("variation_id").alias("control_arm"), "draw_idx",
+    c_draws = draws.select(*group, F.col("variation_id").alias("control_arm"), "draw_idx",
                            F.col("draw").alias("c"))
-    paired = (arms.join(draws, ARM).join(c_draws, GROUP + ["control_arm", "draw_idx"]))
+    paired = (arms.join(draws, arm).join(c_draws, group + ["control_arm", "draw_idx"]))
     return paired.select(
-        *ARM, "control_arm", "mean", "control_mean", "total_numerator", "total_denominator",
+        *arm, "control_arm", "mean", "control_mean", "total_numerator", "total_denominator",
         "control_total_numerator", "control_total_denominator", "draw_idx",
         _ratio_or_zero(F.col("mean"), F.col("control_mean")).alias("point_uplift"),
         _ratio_or_zero(F.col("draw"), F.col("c")).alias("u"))
 
 
 def _arm_facts(ud: DataFrame) -> list[str]:
-    return [*ARM, "control_arm", "mean", "control_mean", "total_numerator", "total_denominator",
+    return [*arm_of(ud), "control_arm", "mean", "control_mean", "total_numerator", "total_denominator",
             "control_total_numerator", "control_total_denominator", "point_uplift"]
 
 
@@ -114,8 +124,8 @@ def uplift_stats(ud: DataFrame) -> DataFrame:
     """Per treatment arm: point uplift, draw-uplift interval at sorted
     positions floor(0.025 k) and floor(0.975 k), chance to win and risk."""
     facts = _arm_facts(ud)
-    w = Window.partitionBy(*ARM).orderBy("u")
-    k = F.count(F.lit(1)).over(Window.partitionBy(*ARM))
+    w = Window.partitionBy(*arm_of(ud)).orderBy("u")
+    k = F.count(F.lit(1)).over(Window.partitionBy(*arm_of(ud)))
     ranked = ud.withColumn("pos", F.row_number().over(w) - 1).withColumn("k", k)
     lo_pos = F.floor(F.col("k") * F.lit(0.025))
     hi_pos = F.floor(F.col("k") * F.lit(0.975))
@@ -129,16 +139,16 @@ def uplift_stats(ud: DataFrame) -> DataFrame:
 
 
 def uplift(stats: DataFrame) -> DataFrame:
-    return stats.select(*GROUP, "control_arm", "variation_id", "control_mean", "mean", "uplift",
+    return stats.select(*group_of(stats), "control_arm", "variation_id", "control_mean", "mean", "uplift",
                         "uplift_low", "uplift_high")
 
 
 def win_risk(stats: DataFrame) -> DataFrame:
-    return stats.select(*GROUP, "control_arm", "variation_id", "chance_to_win",
+    return stats.select(*group_of(stats), "control_arm", "variation_id", "chance_to_win",
                         "risk_probability", "risk")
 
 
-VERDICT_COLUMNS = ["experiment_id", "metric", "control_arm", "variation_id", "control_mean",
+VERDICT_COLUMNS = ["control_arm", "variation_id", "control_mean",
                    "mean", "control_total_numerator", "control_total_denominator",
                    "total_numerator", "total_denominator", "uplift", "uplift_low", "uplift_high",
                    "chance_to_win", "risk", "verdict"]
@@ -150,7 +160,7 @@ def verdict(stats: DataFrame) -> DataFrame:
     v = (F.when((F.col("uplift_low") > 0) & (F.col("chance_to_win") > 0.95), F.lit("Won"))
          .when((F.col("uplift_high") < 0) & (F.col("chance_to_win") < 0.05), F.lit("Lost"))
          .otherwise(F.lit("Not significant")))
-    return stats.withColumn("verdict", v).select(*VERDICT_COLUMNS)
+    return stats.withColumn("verdict", v).select(*group_of(stats), *VERDICT_COLUMNS)
 
 
 def compare_arms(rows: DataFrame, seed=DEFAULT_SEED, draws: int = DEFAULT_DRAWS,
@@ -169,7 +179,7 @@ def uplift_density(ud: DataFrame) -> DataFrame:
     the RMS deviation from the point uplift (1e-6 when 0); end points are 0.
     Arms with fewer than two draws have no rows.
     """
-    facts = [*ARM, "control_arm"]
+    facts = [*arm_of(ud), "control_arm"]
     q = F.percentile(F.col("u"), F.array(F.lit(0.025), F.lit(0.975)))
     per_arm = (ud.groupBy(*facts)
                .agg(F.count(F.lit(1)).alias("k"), q.alias("q"),
@@ -195,6 +205,6 @@ def uplift_density(ud: DataFrame) -> DataFrame:
 
     points = F.transform(F.sequence(F.lit(0), F.col("m") - 1), point)
     dens = arms.select(*facts, F.explode(points).alias("p")).select(*facts, "p.*")
-    return dens.select(*GROUP, "control_arm", "variation_id",
+    return dens.select(*group_of(dens), "control_arm", "variation_id",
                        F.col("point_idx").cast("int").alias("point_idx"), "x",
                        "density")

@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from splitlens.operators import attribution as A
 from splitlens.operators.context import Analysis
 from splitlens.operators.registry import HEATMAP_METRICS, build_metric, metric_rows
+from splitlens.plans import exposed_users as EU
 from splitlens.plans import jobs as J
+from splitlens.plans import phases as PH
 from splitlens.plans import reports as RP
 from splitlens.plans import stats as S
 from splitlens.plans import trends as TR
@@ -311,6 +313,39 @@ def all_metric_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.all_metric_trends(analysis(spark, data_dir, shared=True))
 
 
+# ------------------------------------------------------ reports by phase
+
+def all_phases(spark: SparkSession, data_dir: str, shared: bool = False) -> PH.Phases:
+    """Every phase of every experiment; an open one ends on the last logged day."""
+    sources = Sources(spark, data_dir)
+    return PH.Phases.build(sources, default_as_of(sources), shared)
+
+
+def phase_metric_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts of all 36 metrics for every phase of every experiment."""
+    return PH.phase_metric_report(all_phases(spark, data_dir, shared=True))
+
+
+def phase_cohort_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PH.phase_cohort_views(all_phases(spark, data_dir, shared=True))
+
+
+def exposure_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return EU.exposure_health_report(all_phases(spark, data_dir))
+
+
+def revenue_significance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return EU.revenue_significance_report(all_phases(spark, data_dir))
+
+
+def explore_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return EU.explore_funnel(all_phases(spark, data_dir))
+
+
+def segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return EU.segment_report(all_phases(spark, data_dir))
+
+
 # ------------------------------------------------------------ batch jobs
 
 def table_folder(spark: SparkSession, data_dir: str) -> str:

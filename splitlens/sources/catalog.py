@@ -112,20 +112,36 @@ def experiment_phases(raw: DataFrame, as_of) -> DataFrame:
     return out.where(F.to_date("start_ts") >= cutoff)
 
 
+def _phase_columns(phase: Column, index: Column, as_of) -> list[Column]:
+    """Name and window of one phase: a missing end is ``as_of`` and a missing
+    name is 'Phase k'."""
+    name = phase["name"]
+    return [F.when(name.isNull() | (name == ""),
+                   F.concat(F.lit("Phase "), (index + 1).cast("string")))
+            .otherwise(name).alias("phase_name"),
+            F.to_date(parse_utc(phase["dateStarted"])).alias("start_date"),
+            F.coalesce(F.to_date(parse_utc(phase["dateEnded"])), _as_date(as_of)).alias("end_date")]
+
+
 def phase_window(raw: DataFrame, phase_idx: int, as_of) -> DataFrame:
     """Window of phase ``phase_idx`` of each experiment (phase 0 when the index
-    is out of range); a missing end is ``as_of`` and a missing name is
-    'Phase k'."""
+    is out of range)."""
     n = F.size("phases")
     idx = F.when((F.lit(phase_idx) >= 0) & (F.lit(phase_idx) < n), F.lit(phase_idx)) \
         .otherwise(F.lit(0))
     chosen = F.get(F.col("phases"), idx)
-    name = chosen["name"]
     return (raw.where(n > 0)
-            .select(F.col("name").alias("experiment_id"),
-                    F.when(name.isNull() | (name == ""),
-                           F.concat(F.lit("Phase "), (idx + 1).cast("string")))
-                    .otherwise(name).alias("phase_name"),
-                    F.to_date(parse_utc(chosen["dateStarted"])).alias("start_date"),
-                    F.coalesce(F.to_date(parse_utc(chosen["dateEnded"])), _as_date(as_of))
-                    .alias("end_date")))
+            .select(F.col("name").alias("experiment_id"), *_phase_columns(chosen, idx, as_of)))
+
+
+def phase_windows(raw: DataFrame, as_of) -> DataFrame:
+    """The window of every phase of every experiment, by its 0-based index,
+    with the experiment's listed arms; phases without a valid start are
+    dropped."""
+    phases = raw.select(F.col("name").alias("experiment_id"),
+                        F.filter(F.array_distinct(F.col("variations")["key"]),
+                                 lambda k: k.isNotNull()).alias("listed_arms"),
+                        F.posexplode("phases").alias("phase_idx", "phase"))
+    return (phases.select("experiment_id", F.col("phase_idx").cast("int").alias("phase_idx"),
+                          *_phase_columns(F.col("phase"), F.col("phase_idx"), as_of), "listed_arms")
+            .where(F.col("start_date").isNotNull()))
