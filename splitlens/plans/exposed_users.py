@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitlens.functions.probability import chi_square_tail, normal_two_sided
@@ -167,3 +167,39 @@ def segment_report(phases: Phases) -> DataFrame:
                                               F.count("payer").alias("payers"), whole("revenue").cast("double").alias("revenue"))
     return phases.named(out).select(*PHASE, "variation_id", "platform", "country", "users", "active_days", "minutes", "payers", "revenue",
                                     (F.col("payers") / F.col("users")).alias("payer_rate"), (F.col("revenue") / F.col("users")).alias("revenue_per_user"))
+
+
+def experiment_interaction_report(phases: Phases) -> DataFrame:
+    """Users and revenue that two experiments share, per pair of phases and arms.
+
+    A user is shared when exposed in both phases before the earlier one ends, and
+    counts from the later exposure to that end. Pairs are made within a user,
+    whose phases and days with revenue are few, never between users.
+    ``interaction`` is the revenue per user beyond what the two arms explain
+    each by itself.
+    """
+    names = F.broadcast(phases.table.select(F.col("window_id").alias(WINDOW), F.col("experiment_id").alias("name"), "phase_idx"))
+    users = exposed_users(phases).join(names, WINDOW)
+    own = users.groupBy("user_id").agg(F.collect_list(F.struct("name", "phase_idx", F.col("variation_id").alias("arm"), "exposed_on", "end_date")).alias("phases"))
+    spent = daily_revenue(phases).groupBy("user_id").agg(F.collect_list(F.struct("event_date", "revenue")).alias("days"))
+    after = lambda a: F.filter("phases", lambda b: (b["name"] > a["name"]) & (F.greatest(a["exposed_on"], b["exposed_on"]) <= F.least(a["end_date"], b["end_date"])))
+    both = F.flatten(F.transform("phases", lambda a: F.transform(after(a), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    pairs = own.where(F.size("phases") > 1).join(spent, "user_id", "left").select("days", F.explode(both).alias("p")).select(
+        "days", F.greatest("p.a.exposed_on", "p.b.exposed_on").alias("since"), F.least("p.a.end_date", "p.b.end_date").alias("until"),
+        *[F.col(f"p.{side}.{c}").alias(f"{name}_{side}") for side in "ab" for c, name in (("name", "experiment"), ("phase_idx", "phase"), ("arm", "arm"))])
+    inside = F.filter("days", lambda d: d["event_date"].between(F.col("since"), F.col("until")))
+    zero = F.lit(0).cast("decimal(38,6)")
+    money = F.coalesce(F.aggregate(inside, zero, lambda s, d: (s + d["revenue"]).cast("decimal(38,6)")), zero)
+    both_phases = ["experiment_a", "phase_a", "experiment_b", "phase_b"]
+    cells = pairs.withColumn("revenue", money).groupBy(*both_phases, "arm_a", "arm_b").agg(F.count("*").alias("users"), F.sum("revenue").cast("double").alias("revenue"))
+
+    def over(column: str, *arms: str) -> Column:
+        return F.sum(column).over(Window.partitionBy(*both_phases, *arms))
+
+    def each(*arms: str) -> Column:
+        return over("revenue", *arms) / over("users", *arms)
+
+    alone = F.col("revenue") / F.col("users")
+    return cells.select("experiment_a", "phase_a", "arm_a", "experiment_b", "phase_b", "arm_b", "users",
+                        (over("users", "arm_a") * over("users", "arm_b") / over("users")).alias("expected_users"), "revenue", alone.alias("revenue_per_user"),
+                        (alone - each("arm_a") - each("arm_b") + each()).alias("interaction"))

@@ -16,6 +16,7 @@ reads it, and untouched partitions are left alone.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +30,7 @@ from splitlens.plans import stats as S
 from splitlens.plans import trends as TR
 from splitlens.runtime import materialize, run_each, run_folder
 from splitlens.sources.catalog import running_experiments
-from splitlens.sources.tables import Sources
+from splitlens.sources.tables import TABLES, Sources, table_path
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +38,8 @@ SNAPSHOT_KEY = ["experiment_id", "metric", "variation_id", "event_date", "segmen
                 "start_date"]
 SNAPSHOT_COLUMNS = METRIC_ROW_COLUMNS + ["start_date", "end_date", "updated_at", "result_json"]
 SNAPSHOT_PARTITIONS = ["experiment_id", "metric"]
+# Raised when metrics change their meaning, so that stored snapshots are redone.
+SNAPSHOT_VERSION = 1
 
 RESULT_KEY = ["query_type", "experiment_id", "metric", "category", "start_date", "end_date"]
 RESULT_COLUMNS = ["query_type", "experiment_id", "metric", "category", "start_date", "end_date",
@@ -188,6 +191,36 @@ def daily_snapshot_job(spark: SparkSession, data_dir: str, snapshot_path: str, a
     return spark.createDataFrame(status, "metric string, status string, message string")
 
 
+def input_state(spark: SparkSession, data_dir: str) -> str:
+    """A checksum of the name, size and time of every file of the raw tables."""
+    jvm = spark.sparkContext._jvm
+    files = []
+    for name in TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            listed = fs.listFiles(path, True)
+            while listed.hasNext():
+                f = listed.next()
+                files.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
+
+
+def refresh_snapshots(spark: SparkSession, data_dir: str, snapshot_path: str, as_of) -> bool:
+    """Run :func:`daily_snapshot_job` unless the stored snapshots were made from
+    the same files as of the same moment; says whether it ran. The state is kept
+    beside the table and written last, so a broken run is repeated."""
+    state_path = f"{snapshot_path}-state"
+    state = f"{SNAPSHOT_VERSION} {as_of} {input_state(spark, data_dir)}"
+    if table_exists(spark, f"{state_path}/_SUCCESS") and spark.read.parquet(state_path).first()[0] == state:
+        return False
+    status = daily_snapshot_job(spark, data_dir, snapshot_path, as_of)
+    if not status.where(F.col("status") != "ok").isEmpty():
+        return True
+    spark.createDataFrame([(state,)], "state string").write.mode("overwrite").parquet(state_path)
+    return True
+
+
 def _window_rows(snapshots: DataFrame, windows: DataFrame) -> DataFrame:
     w = windows.select("experiment_id", F.col("start_date").alias("_s"),
                        F.col("end_date").alias("_e"))

@@ -110,7 +110,8 @@ def all_verdicts_report(ctx: Analysis, category: str | None = None, seed=S.DEFAU
     pass over the metrics' materialised rows. A metric that fails raises its
     error, as its absence would look like a metric without rows
     (``full_report`` records failures and goes on)."""
-    return S.compare_arms(metric_rows(ctx, metric_keys(category)), seed, draws, control)
+    # Statistics read the rows several times: one small table serves them.
+    return S.compare_arms(materialize(metric_rows(ctx, metric_keys(category))), seed, draws, control)
 
 
 def metric_trend_report(ctx: Analysis, metric: str) -> DataFrame:
@@ -121,8 +122,11 @@ def metric_trend_report(ctx: Analysis, metric: str) -> DataFrame:
 
 def all_metric_trends(ctx: Analysis, category: str | None = None) -> DataFrame:
     """Trends (numerator and denominator gaps filled with 0) of every metric
-    of a category, or of all 36; a metric that fails raises its error."""
-    return TR.trend(metric_rows(ctx, metric_keys(category)), fill=0).select(
+    of a category, or of all 36; a metric that fails is logged and left out."""
+    rows, _ = metric_rows_checked(ctx, metric_keys(category))
+    if rows is None:
+        rows = ctx.spark.createDataFrame([], _row_schema())
+    return TR.trend(materialize(rows), fill=0).select(
         "experiment_id", "metric", "category", "variation_id", "event_date", "value",
         "numerator", "denominator")
 

@@ -28,6 +28,7 @@ from splitlens.operators.context import Analysis
 from splitlens.operators.registry import HEATMAP_METRICS, build_metric, metric_rows
 from splitlens.plans import exposed_users as EU
 from splitlens.plans import jobs as J
+from splitlens.plans import log_quality as LQ
 from splitlens.plans import phases as PH
 from splitlens.plans import reports as RP
 from splitlens.plans import stats as S
@@ -41,7 +42,6 @@ TREND_METRIC = "arpu"
 REPORT_CATEGORY = "business"
 COHORT_VIEW = "revenue"
 PHASE_INDEX = 1
-SCAN_TABLE = "sessions"
 
 
 def default_as_of(sources: Sources) -> dt.datetime:
@@ -96,9 +96,8 @@ def phase_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sessions table over the span of every analysis window."""
-    ctx = analysis(spark, data_dir)
-    return source_scan(spark, data_dir, SCAN_TABLE, ctx.first_day, ctx.last_day)
+    """Every dated row of the exposure log."""
+    return source_scan(spark, data_dir)
 
 
 # ----------------------------------------------------------- attribution
@@ -346,6 +345,14 @@ def segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return EU.segment_report(all_phases(spark, data_dir))
 
 
+def experiment_interaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return EU.experiment_interaction_report(all_phases(spark, data_dir))
+
+
+def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LQ.log_quality_report(Sources(spark, data_dir))
+
+
 # ------------------------------------------------------------ batch jobs
 
 def table_folder(spark: SparkSession, data_dir: str) -> str:
@@ -362,21 +369,25 @@ def daily_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the snapshots as of the day before the last logged day, then
-    those as of the last day over them, and return the stored table."""
+    """Store the snapshots as of the day before the last logged day, merge those
+    as of the last day into them, and return the stored table."""
     path = f"{run_folder(spark, 'snapshot-upsert')}/snapshots"
     as_of = default_as_of(Sources(spark, data_dir))
-    for moment in (as_of - dt.timedelta(days=1), as_of):
-        J.daily_snapshot_job(spark, data_dir, path, moment, run_time=moment)
+    day_before = as_of - dt.timedelta(days=1)
+    J.daily_snapshot_job(spark, data_dir, path, day_before, run_time=day_before)
+    updates, failed = J.snapshot_rows(analysis(spark, data_dir, running_only=True, shared=True), run_time=as_of)
+    if failed:
+        raise RuntimeError(f"metrics without snapshots: {failed}")
+    J.write_snapshots(spark, updates, path)
     return J.read_partitioned(spark, path, J.SNAPSHOT_SCHEMA)
 
 
 def _stored_snapshots(spark: SparkSession, data_dir: str):
-    """The snapshot table brought up to date with the data folder."""
-    daily_snapshot_job(spark, data_dir)
+    """The snapshot table, brought up to date if the data folder has changed."""
     folder = table_folder(spark, data_dir)
     sources = Sources(spark, data_dir)
     as_of = default_as_of(sources)
+    J.refresh_snapshots(spark, data_dir, f"{folder}/snapshots", as_of)
     windows = CAT.running_experiments(sources.table("experiments"), as_of)
     return J.read_partitioned(spark, f"{folder}/snapshots", J.SNAPSHOT_SCHEMA), windows, folder, as_of
 

@@ -1,5 +1,3 @@
-{windows},
-span AS (SELECT min(start_date) AS lo, max(end_date) AS hi FROM windows)
-SELECT s.session_id, s.user_id, s.event_date, s.duration, s.event_date AS row_date
-FROM sessions s, span
-WHERE s.event_date BETWEEN span.lo AND span.hi
+SELECT a.experiment_id, a.user_id, a.variation_id, a.event_date, a.timestamp_assigned, a.event_date AS row_date
+FROM assignments a
+WHERE a.event_date IS NOT NULL

@@ -88,27 +88,27 @@ def row_date(name: str) -> Column:
 
 
 def date_range_filter(name: str, start, end) -> Column:
-    """Predicate keeping rows whose row date lies in [start, end] (no lower
-    bound when ``start`` is None).
+    """Predicate keeping rows whose row date lies in [start, end]; either bound
+    may be None, but a row date is always required.
 
     Timestamp row dates are compared against timestamp bounds, so the
     predicate stays a plain range on the stored column and reaches the scan.
     """
     col = F.col(ROW_DATE[name])
-    end = _as_date(end)
-    if isinstance(TABLES[name][ROW_DATE[name]].dataType, T.TimestampNTZType):
-        cond = col < F.lit(str(end + dt.timedelta(days=1))).cast(TS)
-        if start is not None:
-            cond = (col >= F.lit(str(_as_date(start))).cast(TS)) & cond
-        return cond
-    cond = col <= F.lit(end)
+    timed = isinstance(TABLES[name][ROW_DATE[name]].dataType, T.TimestampNTZType)
+    cond = col.isNotNull()
+    if end is not None:
+        end = _as_date(end)
+        cond = col < F.lit(str(end + dt.timedelta(days=1))).cast(TS) if timed else col <= F.lit(end)
     if start is not None:
-        cond = (col >= F.lit(_as_date(start))) & cond
+        start = _as_date(start)
+        cond = (col >= (F.lit(str(start)).cast(TS) if timed else F.lit(start))) & cond
     return cond
 
 
-def source_scan(spark: SparkSession, data_dir: str, name: str, start, end) -> DataFrame:
-    """Rows of one raw table whose row date lies in [start, end], plus ``row_date``.
+def source_scan(spark: SparkSession, data_dir: str, name: str = "assignments", start=None, end=None) -> DataFrame:
+    """Rows of one raw table whose row date lies in [start, end], plus ``row_date``;
+    a bound that is not given keeps every dated row on its side.
 
     Repeated rows and NULLs in other columns are kept; NULL row dates are not.
     """

@@ -92,8 +92,29 @@ def test_failing_metric_gets_error_row(spark, case_dir, monkeypatch):
     errors = [r for r in rows if r["status"] == "error"]
     assert [(r["metric"], r["variation_id"], r["mean"]) for r in errors] == [("edit", None, None)]
     assert "cumulative_lt" in {r["metric"] for r in rows if r["status"] == "ok"}
-    for report in (RP.all_verdicts_report, RP.all_metric_trends):
-        with pytest.raises(RuntimeError, match="made-up failure"):
-            report(ctx, "engagement")
+    with pytest.raises(RuntimeError, match="made-up failure"):
+        RP.all_verdicts_report(ctx, "engagement")
+    trends = {r[0] for r in RP.all_metric_trends(ctx, "engagement").select("metric").distinct().collect()}
+    assert "cumulative_lt" in trends and "edit" not in trends
     with pytest.raises(ValueError):
         RP.category_report(ctx, "unknown")
+
+
+def test_an_update_keeps_rows_it_does_not_name(spark):
+    path = f"{tempfile.mkdtemp(prefix='splitlens-jobs-')}/snapshots"
+    d = dt.date(2026, 1, 2)
+    J.write_snapshots(spark, _snap(spark, [_row("0", d, None, 1.0, T0), _row("1", d, None, 2.0, T0)]), path)
+    J.write_snapshots(spark, _snap(spark, [_row("0", d, None, 3.0, T1)]), path)
+    stored = J.read_partitioned(spark, path, J.SNAPSHOT_SCHEMA).collect()
+    assert {r.variation_id: r.value for r in stored} == {"0": 3.0, "1": 2.0}
+
+
+def test_snapshots_are_made_again_only_for_new_input(spark, case_dir, monkeypatch):
+    path = f"{tempfile.mkdtemp(prefix='splitlens-jobs-')}/snapshots"
+    assert J.refresh_snapshots(spark, case_dir, path, AS_OF)
+    with monkeypatch.context() as m:
+        m.setattr(J, "build_metric", lambda *a: pytest.fail("read the events again"))
+        assert not J.refresh_snapshots(spark, case_dir, path, AS_OF)
+    assert J.refresh_snapshots(spark, case_dir, path, AS_OF - dt.timedelta(days=1))
+    monkeypatch.setattr(J, "input_state", lambda *a: "other files")
+    assert J.refresh_snapshots(spark, case_dir, path, AS_OF - dt.timedelta(days=1))

@@ -194,6 +194,57 @@ def test_segments(spark, odd, users):
     assert whole > 0 and math.isclose(whole, sum(r.revenue for k, r in got.items() if None not in k[2:]), rel_tol=1e-9)
 
 
+def test_experiment_interactions(spark, odd, users):
+    revenue = defaultdict(dict)
+    for r in Q.user_day_revenue(spark, odd).collect():
+        revenue[r.user_id][r.event_date] = r.total_revenue
+    own = defaultdict(list)
+    for (w, user), (arm, since, last, _) in users.items():
+        own[user].append((w, arm, since, last))
+    shared = defaultdict(list)
+    for user, mine in own.items():
+        for a, arm_a, since_a, last_a in mine:
+            for b, arm_b, since_b, last_b in mine:
+                since, last = max(since_a, since_b), min(last_a, last_b)
+                if a[0] < b[0] and since <= last:
+                    shared[a, b].append((arm_a, arm_b, sum(v for d, v in revenue[user].items() if since <= d <= last)))
+    got = {((r.experiment_a, r.phase_a), (r.experiment_b, r.phase_b), r.arm_a, r.arm_b): r for r in Q.experiment_interaction_report(spark, odd).collect()}
+    assert set(got) == {(*w, a, b) for w, rows in shared.items() for a, b, _ in rows} and len(got) > 10
+    for (a, b, arm_a, arm_b), r in got.items():
+        rows = shared[a, b]
+        each = lambda keep: [v for x, y, v in rows if keep(x, y)]
+        cell, one, other = each(lambda x, y: (x, y) == (arm_a, arm_b)), each(lambda x, y: x == arm_a), each(lambda x, y: y == arm_b)
+        assert r.users == len(cell) and math.isclose(r.expected_users, len(one) * len(other) / len(rows))
+        want = np.mean(cell) - np.mean(one) - np.mean(other) + np.mean([v for _, _, v in rows])
+        np.testing.assert_allclose([r.revenue, r.revenue_per_user, r.interaction], [sum(cell), np.mean(cell), want], atol=1e-9)
+
+
+def test_log_quality(spark, odd):
+    got = defaultdict(dict)
+    for r in Q.log_quality_report(spark, odd).collect():
+        got[r.table_name][r.row_date] = r
+    assert len(got) == 11
+    for name, days in got.items():
+        column = {"first_visits": "first_visit_date", "active_users": "active_date", "store_notices": "sub_date"}.get(name, "event_date")
+        frame = pd.read_parquet(f"{odd}/{name}.parquet").astype(object)
+        frame = frame.where(frame.notna(), None)
+        rows = defaultdict(list)
+        for r in frame.itertuples(index=False):
+            day = getattr(r, column)
+            rows[None if day is None else pd.Timestamp(day).date()].append(r)
+        dated = sorted(d for d in rows if d)
+        calendar = [dated[0] + i * DAY for i in range((dated[-1] - dated[0]).days + 1)]
+        assert set(days) == {*calendar, *rows}
+        for day, r in days.items():
+            own = rows[day]
+            assert (r.row_count, r.repeated_rows) == (len(own), len(own) - len(set(own)))
+            assert (r.missing_user_rows, r.users) == (sum(not x.user_id for x in own), len({x.user_id for x in own if x.user_id}))
+            week = [len(rows[d]) for d in calendar if day and day - 7 * DAY <= d < day]
+            usual = float(np.median(week)) if week else None
+            assert r.usual_rows == usual
+            assert r.change is None if not usual else math.isclose(r.change, len(own) / usual - 1, abs_tol=1e-12)
+
+
 def test_tail_probabilities(spark):
     xs = [0.0, 1e-9, 5e-4, 2e-3, 0.1, 0.5, 1.0, 2.0, 3.0, 5.0, 6.2, 6.3, 7.0, 20.0]
     got = [r[0] for r in spark.createDataFrame([(x,) for x in xs], "x double").select(erfc(F.col("x"))).collect()]
