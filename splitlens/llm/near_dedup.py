@@ -29,6 +29,7 @@ SHINGLE = 5
 SLOTS, BAND = 128, 4
 PERCENT = 75
 FIRST_BANDS = 4
+SKETCHED = 1024  # shingles; larger sets go to their pairs as texts
 
 
 def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -125,6 +126,24 @@ def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
+def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text with the different 16-bit ends of its shingles' codes, null for
+    large sets."""
+    for batch in text_slices(batches):
+        codes, first = shingle_sets(find_words(batch.column("text")))
+        ends = [np.unique((codes[i:j] & np.uint64(0xFFFF)).astype(np.uint16).view(np.int16)) if j - i <= SKETCHED else None for i, j in zip(first, first[1:])]
+        yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("text"), pa.array(ends, pa.list_(pa.int16()))], ["node", "text", "sketch"])
+
+
+def may_link(one: str, other: str) -> Column:
+    """Whether two sets can be similar enough. Shared shingles have shared ends,
+    and those whose ends coincide within a set are added, so that no link is lost."""
+    n, m = F.col(f"{one}n_shingles"), F.col(f"{other}n_shingles")
+    a, b = F.col(f"{one}sketch"), F.col(f"{other}sketch")
+    both = F.size(F.array_intersect(a, b)) + F.least(n - F.size(a), m - F.size(b))
+    return a.isNull() | b.isNull() | ((100 + PERCENT) * both >= PERCENT * (n + m))
+
+
 def shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per text and shingle, with the size of the text's set."""
     for batch in text_slices(batches):
@@ -180,14 +199,17 @@ def compare(members: DataFrame, centres: DataFrame, texts: DataFrame) -> DataFra
     If a bucket's shingle is the first that two sets share, they have no more in
     common than what follows it in both lists. Pairs for which that is too
     little are left out; if they are similar, an earlier shingle's bucket has
-    them.
+    them. Sketches rule out nearly all other pairs without a link, so hardly
+    more than the links leave the join, to be confirmed on the texts.
     """
     most = 1 + F.least(F.col("n_shingles") - F.col("place"), F.col("centre.n_shingles") - F.col("centre.place"))
     enough = (100 + PERCENT) * most >= PERCENT * (F.col("n_shingles") + F.col("centre.n_shingles"))
-    pairs = members.join(centres, "key").where((F.col("component") != F.col("centre.component")) & enough)
+    sketch = texts.select("node", "sketch")
+    centres = centres.join(sketch, F.col("centre.node") == F.col("node")).select("key", F.col("centre").withField("sketch", F.col("sketch")).alias("centre"))
+    pairs = members.join(sketch, "node").join(centres, "key").where((F.col("component") != F.col("centre.component")) & enough & may_link("", "centre."))
     pairs = materialize(pairs.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct())
     ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
-    both = texts.join(ends, "node").groupBy("a", "b").agg(F.collect_list("text").alias("texts"))
+    both = texts.select("node", "text").join(ends, "node").groupBy("a", "b").agg(F.collect_list("text").alias("texts"))
     return both.select("a", "b", F.col("texts")[0].alias("text_a"), F.col("texts")[1].alias("text_b")).mapInArrow(confirm, "a bigint, b bigint")
 
 
@@ -202,7 +224,8 @@ def confirmed_groups(classes: DataFrame, rows: DataFrame) -> DataFrame:
     missed. Each turn takes four times as many centres as the one before.
     """
     buckets = materialize(band_buckets(classes))
-    texts = materialize(rows.join(buckets.select("node").distinct(), "node", "left_semi").select("node", "text").dropDuplicates(["node"]))
+    texts = rows.join(buckets.select("node").distinct(), "node", "left_semi").select("node", "text").dropDuplicates(["node"])
+    texts = materialize(texts.mapInArrow(sketches, "node bigint, text string, sketch array<smallint>"))
     groups = rows.sparkSession.createDataFrame([], "node bigint, component bigint")
 
     def turn(members: DataFrame, centres: int) -> DataFrame:
