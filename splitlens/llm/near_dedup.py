@@ -282,6 +282,6 @@ def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str =
     are near-duplicates of others.
     """
     found = near_duplicates(docs, doc_id, text)
-    stays = found.groupBy("component").agg(F.min_by("node", F.struct(~F.col("kept"), "node")).alias("__node")).select("__node").distinct()
-    rows = docs.withColumn("__node", F.xxhash64(F.col(doc_id), F.col(text)))
-    return rows.join(stays, "__node").dropDuplicates(["__node"]).select(docs.columns)
+    stays = found.groupBy("component").agg(F.min_by("node", F.struct(~F.col("kept"), "node")).alias("node")).select("node").distinct()
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.xxhash64(F.col(doc_id), F.col(text)).alias("node"))
+    return rows.join(stays, "node").dropDuplicates(["node"]).select("row.*")

@@ -250,17 +250,16 @@ def personal_spans(text: str, model: Field) -> list[tuple[int, int, int, bool]]:
     """``(kind, start, end, by pattern)``, by kind and start."""
     found = pattern_spans(text)
     out = [(*x, True) for x in found]
-    if found:  # without any, nothing can be carried to other words
-        nodes = find_nodes(text, found)
-        chance = model.personal(nodes)
-        kind_of = dict(enumerate(map(max, nodes.kinds, nodes.again)))
-        for i, j in [*nodes.same, *reversed([(j, i) for i, j in nodes.same])]:
-            kind_of[j] = kind_of[i] if kind_of[j] < 0 else kind_of[j]
-        for i in np.flatnonzero(chance >= PERSONAL_FROM):
-            a, b = nodes.spans[i]
-            kind = kind_of[i] if kind_of[i] >= 0 else model.kind.get(nodes.shapes[i], -1)
-            if nodes.kinds[i] < 0 and kind >= 0 and a < b:
-                out.append((kind, a, b, False))
+    nodes = find_nodes(text, found)
+    chance = model.personal(nodes)
+    kind_of = dict(enumerate(map(max, nodes.kinds, nodes.again)))
+    for i, j in [*nodes.same, *reversed([(j, i) for i, j in nodes.same])]:
+        kind_of[j] = kind_of[i] if kind_of[j] < 0 else kind_of[j]
+    for i in np.flatnonzero(chance >= PERSONAL_FROM):
+        a, b = nodes.spans[i]
+        kind = kind_of[i] if kind_of[i] >= 0 else model.kind.get(nodes.shapes[i], -1)
+        if nodes.kinds[i] < 0 and kind >= 0 and a < b:
+            out.append((kind, a, b, False))
     return sorted(out)
 
 
@@ -282,13 +281,14 @@ def find_personal_data(docs: DataFrame, carry: Sequence[str] = ("doc_id",), doc_
 
     A span has ``kind``, ``start`` and ``end`` in characters (end exclusive)
     and ``by_pattern``. The field is fitted on at most ``fit_documents``
-    documents. Null and empty texts have no spans (a null text stays null when
+    documents of up to 32,768 bytes and used on all. Null and empty texts have no spans (a null text stays null when
     masked), repeated rows equal ones, and an empty table gives no rows.
     """
-    ids = docs.select(F.col(doc_id).alias("id")).distinct().orderBy(F.xxhash64("id"), "id").limit(fit_documents)
+    known = docs.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").alias("text"))
+    ids = known.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(fit_documents)
     # At most fit_documents ids are sent to every task.
-    sample = docs.where(F.octet_length(text) <= LONGEST_EXAMPLE).join(F.broadcast(ids), F.col(doc_id) == F.col("id"), "left_semi")
-    model = fit_field([r[0] for r in sample.select(text).limit(fit_documents).collect()])
+    sample = known.where(F.octet_length("text") <= LONGEST_EXAMPLE).join(F.broadcast(ids), "id", "left_semi")
+    model = fit_field([r[0] for r in sample.select("text").limit(fit_documents).collect()])
     shared = docs.sparkSession.sparkContext.broadcast(model)
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("by_pattern", pa.bool_())])
 

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from splitlens.llm.encoding import WordEncoder
 from splitlens.llm.near_dedup import near_duplicates, signatures, without_near_duplicates
 from splitlens.llm.packing import hilbert_index, pack_documents
-from splitlens.llm.pii import KINDS, find_personal_data, fit_field, masked, pattern_spans, personal_spans
+from splitlens.llm.pii import KINDS, Field, find_personal_data, fit_field, masked, pattern_spans, personal_spans
 from splitlens.llm.quality import judge_quality
 from splitlens.llm.substring_dedup import remove_repeats
 from splitlens.llm.token_counts import count_tokens
@@ -235,3 +235,20 @@ def test_toxicity_on_held_out_texts(spark, docs, none):
     odd = score_toxicity(docs, labels)
     assert odd.count() == docs.count() and odd.where("score is null or score < 0 or score > 1").count() == 0
     assert score_toxicity(none, labels).count() == 0
+
+
+def test_the_field_finds_data_where_no_pattern_matches():
+    field = Field({"+9": 6.0}, -9.0, 1.0, 1.0, {"+9": KINDS.index("phone")})
+    assert personal_spans("ring +1 (555) soon", field) == [(KINDS.index("phone"), 5, 7, False)]
+    assert personal_spans("no numbers here", field) == []
+
+
+def test_other_columns_may_have_any_name(spark):
+    # The addresses and numbers are made up for the test.
+    rows = [(i, f"text {i} mail a{i}@example.org " + "word " * i, "x", "y", "z") for i in range(12)] * 2
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, id string, __node string, `a.b` string")
+    left = without_near_duplicates(docs)
+    assert left.columns == docs.columns and {(r.id, r["__node"], r["a.b"]) for r in left.collect()} == {("x", "y", "z")}
+    assert left.select("doc_id").distinct().count() == left.count() <= 12
+    found = find_personal_data(docs, ["doc_id", "id", "a.b"]).collect()
+    assert len(found) == 24 and all(r.row.id == "x" and len(r.spans) == 1 for r in found)
