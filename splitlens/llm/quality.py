@@ -10,7 +10,7 @@ applies to every document.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -121,6 +121,21 @@ def fit_quality(texts: pa.Array, label: np.ndarray, good_share: float = 0.5, ste
     return model
 
 
+def fitted(sample: DataFrame, good_share: float) -> QualityModel:
+    """The model of a bounded sample of ``label, text``. One task fits it, so the
+    driver holds neither the texts nor their n-grams."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, pa.schema([("label", pa.int32()), ("text", pa.string())]))
+        model = fit_quality(rows.column("text").combine_chunks(), rows.column("label").to_numpy(), good_share)
+        numbers = pa.array([[model.bias, model.scale, model.shift]])
+        yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()], pa.binary()), numbers], ["weights", "numbers"])
+
+    row = sample.coalesce(1).mapInArrow(work, "weights binary, numbers array<double>").first()
+    if row is None:  # no task for an empty sample
+        return fit_quality(pa.array([], pa.string()), np.zeros(0))
+    return QualityModel(np.frombuffer(row.weights), *row.numbers)
+
+
 def base_measures(words: Words) -> dict[str, np.ndarray]:
     """The counts that the fixed rules use, for each document."""
     data, bounds = words.data, words.bounds
@@ -167,8 +182,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, carry: Sequence[str] = ("d
     of both kinds the fixed rules decide alone. Repeated rows get equal
     verdicts and an empty table gives none.
     """
-    sample = labelled_sample(docs, labels, label, per_class, doc_id, text).toPandas()
-    model = fit_quality(pa.array(sample["text"], pa.string()), sample["label"].to_numpy(), share_of_ones(labels, label))
+    model = fitted(labelled_sample(docs, labels, label, per_class, doc_id, text), share_of_ones(labels, label))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def measure(column: pa.Array) -> list:
