@@ -7,7 +7,7 @@ rounded half up with exact integer arithmetic (``functions.numeric``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitlens.functions.numeric import WIDE, round_ratio, round_ratio_int, unscaled
@@ -185,6 +185,21 @@ GOOGLE_STARTS = ("4", "2")
 GOOGLE_CANCELS = ("3",)
 
 
+def _notice(apple: tuple[str, ...], google: tuple[str, ...]) -> Column:
+    store, kind = F.col("store"), F.col("notification_type")
+    return ((store == "apple") & kind.isin(*apple)) | ((store == "google") & kind.isin(*google))
+
+
+def start_notice() -> Column:
+    """Whether a store notice starts a subscription."""
+    return _notice(APPLE_STARTS, GOOGLE_STARTS)
+
+
+def cancel_notice() -> Column:
+    """Whether a store notice cancels a subscription."""
+    return _notice(APPLE_CANCELS, GOOGLE_CANCELS)
+
+
 def cancel_sub_day(ctx: Analysis, horizon_days: int = 0) -> DataFrame:
     """Share of subscribers starting on d who cancel, per arm, day and the
     user's country that day (from ``active_users``).
@@ -195,14 +210,9 @@ def cancel_sub_day(ctx: Analysis, horizon_days: int = 0) -> DataFrame:
     att = daily_arm(ctx, "lowest")
     notices = (ctx.scan("store_notices", lookahead_days=horizon_days)
                .withColumn("event_date", F.to_date("sub_date")))
-    store, kind = F.col("store"), F.col("notification_type")
-    is_start = (((store == "apple") & kind.isin(*APPLE_STARTS))
-                | ((store == "google") & kind.isin(*GOOGLE_STARTS)))
-    is_cancel = (((store == "apple") & kind.isin(*APPLE_CANCELS))
-                 | ((store == "google") & kind.isin(*GOOGLE_CANCELS)))
-    starts = (notices.where(is_start & (F.col("event_date") <= F.lit(ctx.last_day)))
+    starts = (notices.where(start_notice() & (F.col("event_date") <= F.lit(ctx.last_day)))
               .select("user_id", "order_id", "event_date").distinct())
-    cancels = (notices.where(is_cancel)
+    cancels = (notices.where(cancel_notice())
                .select("user_id", "order_id", F.col("event_date").alias("cancel_date"))
                .distinct())
     matched = starts.join(cancels, ["user_id", "order_id"], "left")

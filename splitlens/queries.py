@@ -29,6 +29,7 @@ from splitlens.operators.registry import HEATMAP_METRICS, build_metric, metric_r
 from splitlens.plans import exposed_users as EU
 from splitlens.plans import jobs as J
 from splitlens.plans import log_quality as LQ
+from splitlens.plans import phase_effects as PE
 from splitlens.plans import phases as PH
 from splitlens.plans import reports as RP
 from splitlens.plans import stats as S
@@ -349,6 +350,18 @@ def experiment_interaction_report(spark: SparkSession, data_dir: str) -> DataFra
     return EU.experiment_interaction_report(all_phases(spark, data_dir))
 
 
+def novelty_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PE.novelty_report(all_phases(spark, data_dir), default_as_of(Sources(spark, data_dir)).date())
+
+
+def subscription_survival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PE.subscription_survival_report(all_phases(spark, data_dir))
+
+
+def bot_shift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PE.bot_shift_report(all_phases(spark, data_dir))
+
+
 def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return LQ.log_quality_report(Sources(spark, data_dir))
 

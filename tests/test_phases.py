@@ -219,6 +219,88 @@ def test_experiment_interactions(spark, odd, users):
         np.testing.assert_allclose([r.revenue, r.revenue_per_user, r.interaction], [sum(cell), np.mean(cell), want], atol=1e-9)
 
 
+def test_novelty(spark, odd, users):
+    as_of = pd.read_parquet(f"{odd}/assignments.parquet").event_date.max()
+    as_of = pd.Timestamp(as_of).date()
+    alive = events_by_user(odd, "active_users", lambda r: r.keep_alive_flag == 1, "active_date")
+    alive = {(u, d) for u, rows in alive.items() for d, _ in rows}
+    sent = defaultdict(set)
+    for user, rows in events_by_user(odd, "chat_sends").items():
+        for day, r in rows:
+            sent[user, day].add(r.event_id)
+    want = defaultdict(lambda: np.zeros(3))
+    for (w, user), (arm, since, last, _) in users.items():
+        for k in range((min(last, as_of) - since).days + 1):
+            day = since + k * DAY
+            want[w, arm, k] += [1, (user, day) in alive, len(sent.get((user, day), ()))]
+    got = {((r.experiment_id, r.phase_idx), r.variation_id, r.day_number): r for r in Q.novelty_report(spark, odd).collect()}
+    assert set(got) == set(want)
+    for (w, arm, k), r in got.items():
+        assert [r.users, r.active_users, r.messages] == want[w, arm, k].tolist()
+        control = got.get((w, min(a for v, a, _ in want if v == w), k))
+        if control is None or control is r or not control.messages:
+            assert r.messages_change is None
+        else:
+            assert math.isclose(r.messages_change, r.messages / r.users / (control.messages / control.users) - 1, abs_tol=1e-12)
+
+
+def test_subscription_survival(spark, odd, users):
+    kinds = {("apple", "SUBSCRIBED"): "start", ("apple", "DID_RENEW"): "start", ("google", "4"): "start", ("google", "2"): "start",
+             ("apple", "DID_CHANGE_RENEWAL_STATUS"): "cancel", ("google", "3"): "cancel"}
+    days = defaultdict(lambda: defaultdict(set))
+    notices = pd.read_parquet(f"{odd}/store_notices.parquet")
+    for r in notices.itertuples():
+        days[r.user_id, r.order_id][kinds.get((r.store, r.notification_type))].add(r.sub_date.date())
+    latest = notices.sub_date.max().date()
+    subs = defaultdict(list)
+    for (user, _), own in days.items():
+        if own["start"]:
+            start = min(own["start"])
+            subs[user].append((start, min((c for c in own["cancel"] if c >= start), default=None)))
+    arms = defaultdict(list)
+    for (w, user), (arm, since, last, _) in users.items():
+        arms[w, arm] += [s for s in subs[user] if since <= s[0] <= last]
+    want = {}
+    for key, own in arms.items():
+        left = 1.0
+        for k in range(400):
+            risk = [s for s in own if s[0] + k * DAY <= latest and (s[1] is None or s[1] >= s[0] + k * DAY)]
+            if risk:
+                gone = sum(s[1] == s[0] + k * DAY for s in risk)
+                left *= 1 - gone / len(risk)
+                want[(*key, k)] = (len(risk), gone, left)
+    got = {((r.experiment_id, r.phase_idx), r.variation_id, r.day_number): (r.at_risk, r.cancelled, r.survival) for r in Q.subscription_survival_report(spark, odd).collect()}
+    assert set(got) == set(want) and any(x[1] for x in want.values())
+    for key in want:
+        np.testing.assert_allclose(got[key], want[key], atol=1e-12)
+
+
+def test_bot_shifts(spark, odd, users):
+    views, chats = events_by_user(odd, "bot_views", lambda r: r.bot_id == r.bot_id), events_by_user(odd, "chat_sends", lambda r: r.prompt_id == r.prompt_id)
+    seen, wrote, arms = defaultdict(set), defaultdict(set), defaultdict(lambda: defaultdict(int))
+    for (w, user), (arm, since, last, _) in users.items():
+        arms[w][arm] += 1
+        for day, r in views[user]:
+            if since <= day <= last:
+                seen[w, int(r.bot_id), arm].add(user)
+        for day, r in chats[user]:
+            if since <= day <= last:
+                wrote[w, int(r.prompt_id), arm].add((user, r.event_id))
+    want = {(w, bot, arm) for w, bot, _ in {*seen, *wrote} for arm in arms[w]}
+    got = {((r.experiment_id, r.phase_idx), r.bot_id, r.variation_id): r for r in Q.bot_shift_report(spark, odd).collect()}
+    assert set(got) == want and len(want) > 100
+    total = defaultdict(int)
+    for (w, _, arm), rows in wrote.items():
+        total[w, arm] += len(rows)
+    for (w, bot, arm), r in got.items():
+        chatters = {u for u, _ in wrote[w, bot, arm]}
+        assert (r.viewers, r.chatters, r.messages) == (len(seen[w, bot, arm]), len(chatters), len(wrote[w, bot, arm]))
+        assert r.message_share == (len(wrote[w, bot, arm]) / total[w, arm] if total[w, arm] else None)
+        control = min(arms[w])
+        change = None if arm == control else r.chat_rate - got[w, bot, control].chat_rate
+        assert r.chat_rate_change == change
+
+
 def test_log_quality(spark, odd):
     got = defaultdict(dict)
     for r in Q.log_quality_report(spark, odd).collect():
