@@ -43,21 +43,39 @@ def scoped(assignments: DataFrame, windows: DataFrame, need_ts: bool = False) ->
     return rows.join(F.broadcast(windows), "experiment_id")
 
 
+INDEX_KEY = ["experiment_id", "user_id", "variation_id", "event_date", "assigned_date"]
+
+
+def exposure_index(assignments: DataFrame) -> DataFrame:
+    """One row per experiment, user, arm, log day and day of exposure
+    (``assigned_date``), with the first and last timestamp; both are NULL, like
+    the day, for exposures without a timestamp. Rows without a user or arm are
+    left out."""
+    ts = F.col("timestamp_assigned")
+    return (assignments.where(F.col("user_id").isNotNull() & F.col("variation_id").isNotNull())
+            .withColumn("assigned_date", F.to_date(ts)).groupBy(*INDEX_KEY)
+            .agg(F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts")))
+
+
+def merged_index(parts: DataFrame) -> DataFrame:
+    """One index from the rows of several."""
+    return parts.groupBy(*INDEX_KEY).agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+
+
+def log_of(index: DataFrame) -> DataFrame:
+    """An exposure log with the first and last exposure of each index row. Every
+    rule of this module gives the same answer on it as on the whole log, since
+    rules bound timestamps by whole days and pick the first or last."""
+    ends = F.array_distinct(F.array("first_ts", "last_ts"))
+    return index.select(*INDEX_KEY[:4], F.explode(ends).alias("timestamp_assigned"))
+
+
 def compact_log(assignments: DataFrame, windows: DataFrame) -> DataFrame:
     """The exposure log of the windowed experiments, cut to the rows that
-    attribution needs: the earliest and the latest exposure per experiment,
-    user, arm, log day and day of exposure (one row without a timestamp where
-    all lack it). Every rule of this module gives the same answer on it as on
-    the whole log, since their bounds on timestamps are whole days."""
+    attribution needs."""
     name = "logged_as" if "logged_as" in windows.columns else "experiment_id"
     named = windows.select(F.col(name).alias("experiment_id")).distinct()
-    ts = F.col("timestamp_assigned")
-    return (assignments.where(F.col("user_id").isNotNull() & F.col("variation_id").isNotNull())
-            .join(F.broadcast(named), "experiment_id", "left_semi")
-            .groupBy("experiment_id", "user_id", "variation_id", "event_date", F.to_date(ts).alias("day"))
-            .agg(F.array_distinct(F.array(F.min(ts), F.max(ts))).alias("ends"))
-            .select("experiment_id", "user_id", "variation_id", "event_date",
-                    F.explode("ends").alias("timestamp_assigned")))
+    return log_of(exposure_index(assignments.join(F.broadcast(named), "experiment_id", "left_semi")))
 
 
 def _micros(ts: Column) -> Column:

@@ -37,6 +37,7 @@ from splitlens.plans import trends as TR
 from splitlens.runtime import data_tag, materialize, run_folder, shared_root
 from splitlens.sources import catalog as CAT
 from splitlens.sources.tables import Sources, source_scan
+from splitlens.streaming.exposure_index import follow_exposures, read_exposure_index
 
 FLAGSHIP_METRIC = "aov"
 TREND_METRIC = "arpu"
@@ -373,6 +374,13 @@ def table_folder(spark: SparkSession, data_dir: str) -> str:
     return f"{shared_root(spark)}/splitlens-tables/{data_tag(data_dir)}"
 
 
+def exposure_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add new rows of the exposure log to the stored index and return it."""
+    path = f"{table_folder(spark, data_dir)}/exposure-index"
+    follow_exposures(spark, data_dir, path).awaitTermination()
+    return read_exposure_index(spark, path)
+
+
 def daily_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the snapshot job and return the stored snapshot table."""
     folder = table_folder(spark, data_dir)
