@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +66,11 @@ class Analysis:
             lo = hi = dt.date(1970, 1, 1)
         return cls(sources=sources, windows=local, first_day=lo, last_day=hi, shared=shared)
 
+    def starting(self, days_before: int) -> "Analysis":
+        """The same windows, with event scans that start earlier."""
+        return replace(self, first_day=self.first_day - dt.timedelta(days=days_before), _memo={},
+                       _lock=threading.RLock(), _key_locks={})
+
     @property
     def spark(self):
         return self.sources.spark

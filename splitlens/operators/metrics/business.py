@@ -7,6 +7,8 @@ rounded half up with exact integer arithmetic (``functions.numeric``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +30,9 @@ def _order_days(ctx: Analysis, lookahead_days: int = 0, types=A.PAID_TYPES) -> D
 def aov(ctx: Analysis) -> DataFrame:
     """Average order value per arm-day for users from their first in-window
     exposure to that arm onward; a user in two arms counts in both."""
-    exposure = A.assign_arm_exposure(ctx.exposures(), ctx.windows)
+    ts = F.col("timestamp_assigned")
+    inside = (ts >= F.lit(str(ctx.first_day)).cast("timestamp_ntz")) & (ts < F.lit(str(ctx.last_day + dt.timedelta(days=1))).cast("timestamp_ntz"))
+    exposure = A.assign_arm_exposure(ctx.exposures().where(inside), ctx.windows)
     exposure = exposure.join(ctx.bcast_windows(), "experiment_id")
     orders = _order_days(ctx)
     joined = (exposure.join(orders, "user_id")

@@ -50,7 +50,8 @@ def daily_arm(ctx: Analysis, rule: str) -> DataFrame:
     }
 
     def build():
-        asg = ctx.exposures()
+        # Only days inside a window are kept below, so the scan is cut to them.
+        asg = ctx.exposures().where(F.col("event_date").between(F.lit(ctx.first_day), F.lit(ctx.last_day)))
         rows = builders[rule](asg, ctx.windows)
         return attach_window(rows, ctx).where(in_window())
 

@@ -134,21 +134,25 @@ def explore_funnel(phases: Phases) -> DataFrame:
         F.when(F.col("s.before") > 0, F.col("s.users") / F.col("s.before")).alias("step_rate"), (F.col("s.users") / F.col("n1")).alias("total_rate"))
 
 
-def segment_report(phases: Phases) -> DataFrame:
-    """Users, activity, payers and revenue of each arm by platform and country,
-    with subtotals, where the column that is summed up is NULL.
-
-    The platform is that of the user's earliest first visit; the country that of
-    their latest active day up to exposure. Either can be 'unknown'.
-    """
+def with_segment(users: DataFrame, phases: Phases) -> DataFrame:
+    """``users`` with ``platform``, that of their earliest first visit, and
+    ``country``, that of their latest active day up to exposure; either can be
+    'unknown'."""
     ctx = phases.ctx
-    users = exposed_users(phases).select(*ARM, "user_id", "exposed_on", "end_date")
     visits = ctx.sources.table("first_visits").where(F.col("first_visit_date").isNotNull() & F.col("platform").isNotNull())
     platform = visits.groupBy("user_id").agg(F.min(F.struct("first_visit_date", "platform")).alias("v")).select("user_id", F.col("v.platform").alias("platform"))
     places = (ctx.sources.scan("active_users", None, ctx.last_day).where(F.col("country").isNotNull() & F.col("user_id").isNotNull())
               .groupBy("user_id", "active_date").agg(F.min("country").alias("country")))
     country = (users.select(WINDOW, "user_id", "exposed_on").join(places, "user_id").where(F.col("active_date") <= F.col("exposed_on"))
                .groupBy(WINDOW, "user_id").agg(F.max_by("country", "active_date").alias("country")))
+    return users.join(platform, "user_id", "left").join(country, [WINDOW, "user_id"], "left").na.fill("unknown", ["platform", "country"])
+
+
+def segment_report(phases: Phases) -> DataFrame:
+    """Users, activity, payers and revenue of each arm by platform and country,
+    with subtotals, where the column that is summed up is NULL."""
+    ctx = phases.ctx
+    users = exposed_users(phases).select(*ARM, "user_id", "exposed_on", "end_date")
 
     # What users did on each day, one column a measure, stacked and joined once.
     paid = events(ctx, "purchases").where(F.col("type").isin(*A.PAID_TYPES)).select("user_id", "event_date").distinct()
@@ -158,8 +162,7 @@ def segment_report(phases: Phases) -> DataFrame:
             .unionByName(daily_revenue(phases), allowMissingColumns=True))
     done = (users.join(acts, "user_id").where(F.col("event_date").between(F.col("exposed_on"), F.col("end_date"))).groupBy(WINDOW, "user_id")
             .agg(F.count("active").alias("active_days"), F.sum("ms").alias("ms"), F.max("paid").alias("payer"), F.sum("revenue").alias("revenue")))
-    rows = (users.select(*ARM, "user_id").join(platform, "user_id", "left").join(country, [WINDOW, "user_id"], "left").join(done, [WINDOW, "user_id"], "left")
-            .na.fill("unknown", ["platform", "country"]))
+    rows = with_segment(users, phases).join(done, [WINDOW, "user_id"], "left")
     keys = [F.col(c) for c in (*ARM, "platform", "country")]
     sets = [keys, keys[:3], [*keys[:2], keys[3]], keys[:2]]
     whole = lambda name: F.coalesce(F.sum(name), F.lit(0))

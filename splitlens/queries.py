@@ -34,6 +34,7 @@ from splitlens.plans import phases as PH
 from splitlens.plans import reports as RP
 from splitlens.plans import stats as S
 from splitlens.plans import trends as TR
+from splitlens.plans.phase_users import store_phase_users
 from splitlens.runtime import data_tag, materialize, run_folder, shared_root
 from splitlens.sources import catalog as CAT
 from splitlens.sources.tables import Sources, source_scan
@@ -374,6 +375,11 @@ def table_folder(spark: SparkSession, data_dir: str) -> str:
     return f"{shared_root(spark)}/splitlens-tables/{data_tag(data_dir)}"
 
 
+def phase_user_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store what each user did in each phase and return the table."""
+    return store_phase_users(all_phases(spark, data_dir), f"{table_folder(spark, data_dir)}/phase-users")
+
+
 def exposure_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add new rows of the exposure log to the stored index and return it."""
     path = f"{table_folder(spark, data_dir)}/exposure-index"

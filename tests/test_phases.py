@@ -301,6 +301,32 @@ def test_bot_shifts(spark, odd, users):
         assert r.chat_rate_change == change
 
 
+def test_stored_phase_users(spark, odd, users):
+    Q.phase_user_table(spark, odd)
+    table = Q.phase_user_table(spark, odd)
+    got = {((r.experiment_id, r.phase_idx), r.user_id): r for r in table.collect()}
+    assert set(got) == set(users) and table.count() == len(got)
+    chats = events_by_user(odd, "chat_sends")
+    orders = events_by_user(odd, "purchases", lambda r: r.type in ("subscription", "currency"))
+    alive = events_by_user(odd, "active_users", lambda r: r.keep_alive_flag == 1, "active_date")
+    visits = events_by_user(odd, "first_visits", lambda r: r.first_visit_date is not pd.NaT, "first_visit_date")
+    for (w, user), (arm, since, last, arms) in users.items():
+        r = got[w, user]
+        inside = lambda rows: [x for d, x in rows[user] if since <= d <= last]
+        before = lambda rows: [d for d, x in rows[user] if since - 28 * DAY <= d < since]
+        assert (r.variation_id, r.exposure_date, r.multi_arm) == (arm, since, len(arms) > 1)
+        assert r.is_new == (min((d for d, _ in visits[user]), default=None) == since)
+        assert r.messages == len({x.event_id for x in inside(chats)}) and r.orders == len({x.order_id for x in inside(orders)})
+        assert r.bots == len({x.prompt_id for x in inside(chats) if x.prompt_id == x.prompt_id})
+        assert (r.active_days, r.active_days_before) == (len({x.active_date for x in inside(alive)}), len(set(before(alive))))
+    sums = table.groupBy("experiment_id", "phase_idx", "variation_id").agg(F.count("*").alias("users"), F.sum("active_days"), F.sum("minutes"), F.sum("revenue"))
+    whole = Q.segment_report(spark, odd).where("platform is null and country is null").select("experiment_id", "phase_idx", "variation_id", "users", "active_days", "minutes", "revenue")
+    key = lambda r: tuple(r)[:3]
+    for one, other in zip(sorted(sums.collect(), key=key), sorted(whole.collect(), key=key), strict=True):
+        assert key(one) == key(other)
+        np.testing.assert_allclose(tuple(one)[3:], tuple(other)[3:], atol=1e-6)
+
+
 def test_log_quality(spark, odd):
     got = defaultdict(dict)
     for r in Q.log_quality_report(spark, odd).collect():
