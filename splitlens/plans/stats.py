@@ -1,11 +1,11 @@
 """Arm comparison: summaries, posterior draws, intervals, uplift and verdicts.
 
 Everything is grouped by (experiment, metric, arm), and by phase where the rows
-have one, so one job compares every arm of every metric of every experiment. The sample of an arm is its list of
-metric rows (daily values, and country-days or cohort days where a metric has
-them): each row counts as one observation, whatever it stands for, and the
-mean is the plain average of those values, not total numerator over total
-denominator.
+have one, so one job compares every arm of every metric of every experiment. The
+sample of an arm is its list of metric rows (daily values, and country-days or
+cohort days where a metric has them): each row counts as one observation,
+whatever it stands for, and the mean is the plain average of those values, not
+total numerator over total denominator.
 
 Draw counts (default 1,000 per arm) are a parameter, never data-sized, so the
 per-arm work below (draw pairing, ranking, density grid) is bounded.
@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -171,6 +173,11 @@ def compare_arms(rows: DataFrame, seed=DEFAULT_SEED, draws: int = DEFAULT_DRAWS,
     return verdict(uplift_stats(uplift_draws(summary, d, control)))
 
 
+def _kernel_sums(draws: pd.Series, grid: pd.Series, width: pd.Series) -> pd.Series:
+    """Sum of the kernels of an arm's draws at each of its grid points."""
+    return pd.Series([np.exp(-0.5 * ((g[:, None] - u) / w)**2).sum(axis=1) for u, g, w in zip(draws, grid, width)], dtype=object)
+
+
 def uplift_density(ud: DataFrame) -> DataFrame:
     """Gaussian kernel density of each treatment arm's draw uplifts on an even
     grid between their 2.5th and 97.5th percentiles.
@@ -186,25 +193,17 @@ def uplift_density(ud: DataFrame) -> DataFrame:
                     F.sort_array(F.collect_list("u")).alias("us"),
                     F.sqrt(F.avg(F.pow(F.col("u") - F.col("point_uplift"), 2))).alias("sigma"))
                .where(F.col("k") >= 2))
-    m = F.greatest(F.lit(80), F.least(F.lit(200), F.col("k") * 2))
+    m_points = F.greatest(F.lit(80), F.least(F.lit(200), F.col("k") * 2))
     bw = F.when(F.col("sigma") == 0, F.lit(1e-6)) \
         .otherwise(F.lit(1.06) * F.col("sigma") * F.pow(F.col("k").cast("double"), -0.2))
-    # An arm's draws stay in one array: every grid point is summed over it in
-    # place instead of joining points with draws.
-    arms = (per_arm.withColumn("m", m).withColumn("b", bw)
-            .withColumn("lo", F.col("q")[0]).withColumn("hi", F.col("q")[1]))
-
-    def point(i: Column) -> Column:
-        x = F.col("lo") + i * (F.col("hi") - F.col("lo")) / (F.col("m") - 1)
-        total = F.aggregate("us", F.lit(0.0),
-                            lambda s, u: s + F.exp(F.lit(-0.5) * F.pow((x - u) / F.col("b"), 2)))
-        edge = (i == 0) | (i == F.col("m") - 1)
-        value = F.when(edge, F.lit(0.0)).otherwise(
-            total / F.lit(math.sqrt(2 * math.pi)) / (F.col("k") * F.col("b")))
-        return F.struct(i.alias("point_idx"), x.alias("x"), value.alias("density"))
-
-    points = F.transform(F.sequence(F.lit(0), F.col("m") - 1), point)
-    dens = arms.select(*facts, F.explode(points).alias("p")).select(*facts, "p.*")
+    # An arm's draws and grid are short arrays: their sums are made by NumPy.
+    k, m, low, high = F.col("k"), F.col("m"), F.col("q")[0], F.col("q")[1]
+    arms = per_arm.withColumn("m", m_points).withColumn("b", bw)
+    grid = F.transform(F.sequence(F.lit(0), m - 1), lambda i: low + i * (high - low) / (m - 1))
+    arms = arms.withColumn("grid", grid).withColumn("sums", F.pandas_udf(_kernel_sums, "array<double>")("us", "grid", "b"))
+    dens = arms.select(*facts, "k", "b", "m", F.posexplode(F.arrays_zip("grid", "sums")).alias("point_idx", "p"))
+    edge = (F.col("point_idx") == 0) | (F.col("point_idx") == m - 1)
+    density = F.when(edge, F.lit(0.0)).otherwise(F.col("p.sums") / F.lit(math.sqrt(2 * math.pi)) / (k * F.col("b")))
     return dens.select(*group_of(dens), "control_arm", "variation_id",
-                       F.col("point_idx").cast("int").alias("point_idx"), "x",
-                       "density")
+                       F.col("point_idx").cast("int").alias("point_idx"), F.col("p.grid").alias("x"),
+                       density.alias("density"))
