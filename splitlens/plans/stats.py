@@ -95,7 +95,7 @@ def _control(summary: DataFrame, control: str | None) -> DataFrame:
     return ctl.join(present, group + ["control_arm"])
 
 
-def _ratio_or_zero(t: Column, c: Column) -> Column:
+def relative_change(t: Column, c: Column) -> Column:
     return F.when(c == 0, F.lit(0.0)).otherwise((t - c) / c)
 
 
@@ -113,8 +113,8 @@ def uplift_draws(summary: DataFrame, draws: DataFrame, control: str | None = Non
     return paired.select(
         *arm, "control_arm", "mean", "control_mean", "total_numerator", "total_denominator",
         "control_total_numerator", "control_total_denominator", "draw_idx",
-        _ratio_or_zero(F.col("mean"), F.col("control_mean")).alias("point_uplift"),
-        _ratio_or_zero(F.col("draw"), F.col("c")).alias("u"))
+        relative_change(F.col("mean"), F.col("control_mean")).alias("point_uplift"),
+        relative_change(F.col("draw"), F.col("c")).alias("u"))
 
 
 def _arm_facts(ud: DataFrame) -> list[str]:
@@ -156,13 +156,17 @@ VERDICT_COLUMNS = ["control_arm", "variation_id", "control_mean",
                    "chance_to_win", "risk", "verdict"]
 
 
-def verdict(stats: DataFrame) -> DataFrame:
+def verdict_rule() -> Column:
     """'Won' when the uplift interval is above 0 and chance to win > 0.95,
     'Lost' when it is below 0 and chance < 0.05, else 'Not significant'."""
-    v = (F.when((F.col("uplift_low") > 0) & (F.col("chance_to_win") > 0.95), F.lit("Won"))
-         .when((F.col("uplift_high") < 0) & (F.col("chance_to_win") < 0.05), F.lit("Lost"))
-         .otherwise(F.lit("Not significant")))
-    return stats.withColumn("verdict", v).select(*group_of(stats), *VERDICT_COLUMNS)
+    return (F.when((F.col("uplift_low") > 0) & (F.col("chance_to_win") > 0.95), F.lit("Won"))
+            .when((F.col("uplift_high") < 0) & (F.col("chance_to_win") < 0.05), F.lit("Lost"))
+            .otherwise(F.lit("Not significant")))
+
+
+def verdict(stats: DataFrame) -> DataFrame:
+    """Add the verdict of :func:`verdict_rule`."""
+    return stats.withColumn("verdict", verdict_rule()).select(*group_of(stats), *VERDICT_COLUMNS)
 
 
 def compare_arms(rows: DataFrame, seed=DEFAULT_SEED, draws: int = DEFAULT_DRAWS,

@@ -34,6 +34,8 @@ from splitlens.plans import phases as PH
 from splitlens.plans import reports as RP
 from splitlens.plans import stats as S
 from splitlens.plans import trends as TR
+from splitlens.plans import size_plan as SP
+from splitlens.plans import verdict_history as VH
 from splitlens.plans.phase_users import store_phase_users
 from splitlens.runtime import data_tag, materialize, run_folder, shared_root
 from splitlens.sources import catalog as CAT
@@ -364,6 +366,15 @@ def bot_shift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return PE.bot_shift_report(all_phases(spark, data_dir))
 
 
+def verdict_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts of all 36 metrics on every day of every phase."""
+    return VH.verdict_history_report(all_phases(spark, data_dir, shared=True))
+
+
+def experiment_size_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SP.experiment_size_plan(Sources(spark, data_dir))
+
+
 def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return LQ.log_quality_report(Sources(spark, data_dir))
 

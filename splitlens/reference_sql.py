@@ -23,6 +23,7 @@ SQL_FILES = {
     "experiment_phases": "sources/experiment_phases.sql",
     "phase_window": "sources/phase_window.sql",
     "source_scan": "sources/source_scan.sql",
+    "experiment_size_plan": "plans/experiment_size_plan.sql",
 }
 
 _ARGS = r"\(\s*([A-Za-z_][A-Za-z0-9_.]*)\s*,\s*([A-Za-z_][A-Za-z0-9_.]*)\s*\)"
