@@ -149,5 +149,6 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 4096, end
                                              ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"])
 
     encoded = rows.mapInArrow(encode, f"range int, place bigint, doc_id {id_type}, ids binary")
-    ordered = encoded.repartition(len(cuts) + 1, "range").sortWithinPartitions("range", "place", "doc_id")
+    # Each range is a task of its own; hashed to tasks, some would share one and others stay idle.
+    ordered = encoded.repartitionById(len(cuts) + 1, "range").sortWithinPartitions("range", "place", "doc_id")
     return ordered.mapInArrow(fill, f"doc_id {id_type}, start bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
