@@ -34,6 +34,7 @@ from splitlens.plans import phases as PH
 from splitlens.plans import reports as RP
 from splitlens.plans import stats as S
 from splitlens.plans import trends as TR
+from splitlens.plans import responders as RS
 from splitlens.plans import size_plan as SP
 from splitlens.plans import verdict_history as VH
 from splitlens.plans.phase_users import store_phase_users
@@ -371,6 +372,10 @@ def verdict_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return VH.verdict_history_report(all_phases(spark, data_dir, shared=True))
 
 
+def responder_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RS.responder_report(all_phases(spark, data_dir))
+
+
 def experiment_size_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return SP.experiment_size_plan(Sources(spark, data_dir))
 
