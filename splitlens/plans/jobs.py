@@ -191,8 +191,8 @@ def daily_snapshot_job(spark: SparkSession, data_dir: str, snapshot_path: str, a
     return spark.createDataFrame(status, "metric string, status string, message string")
 
 
-def input_state(spark: SparkSession, data_dir: str) -> str:
-    """A checksum of the name, size and time of every file of the raw tables."""
+def input_files(spark: SparkSession, data_dir: str) -> list[tuple[str, str, int, int]]:
+    """Table, path, size and time of every file of the raw tables."""
     jvm = spark.sparkContext._jvm
     files = []
     for name in TABLES:
@@ -202,8 +202,13 @@ def input_state(spark: SparkSession, data_dir: str) -> str:
             listed = fs.listFiles(path, True)
             while listed.hasNext():
                 f = listed.next()
-                files.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
-    return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
+                files.append((name, f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return sorted(files)
+
+
+def input_state(spark: SparkSession, data_dir: str) -> str:
+    """A checksum of the name, size and time of every file of the raw tables."""
+    return hashlib.sha256(repr(input_files(spark, data_dir)).encode()).hexdigest()
 
 
 def refresh_snapshots(spark: SparkSession, data_dir: str, snapshot_path: str, as_of) -> bool:

@@ -132,16 +132,22 @@ class Sources:
 
     ``bounds`` (first and last day any analysis window needs, including
     look-ahead) is applied to every date-keyed event table as a literal range,
-    so Catalyst pushes it to the parquet scan.
+    so Catalyst pushes it to the parquet scan. With ``until`` the event tables
+    are as they were at the end of that day: later rows are left out, rows
+    without a date stay.
     """
 
     spark: SparkSession
     data_dir: str
+    until: dt.date | None = None
     _cache: dict = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.data_dir, name)
+            df = read_table(self.spark, self.data_dir, name)
+            if self.until is not None and name != "experiments":
+                df = df.where(F.col(ROW_DATE[name]).isNull() | date_range_filter(name, None, self.until))
+            self._cache[name] = df
         return self._cache[name]
 
     def scan(self, name: str, start=None, end=None) -> DataFrame:
