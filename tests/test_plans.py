@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from splitlens import queries as Q
+from splitlens.operators.registry import build_metric
 
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -48,3 +49,17 @@ def test_attribution_combines_before_the_shuffle(spark, data_root):
     map_side = " ".join(lines[first + 1:scan])
     assert "HashAggregate" in map_side
     assert "SortAggregate" not in map_side and "+- Sort " not in map_side
+
+
+@pytest.mark.parametrize("key", ["click_rate", "first_chat_bot", "avg_time_spent", "regen", "all_retention_d3", "cumulative_ltv"])
+def test_several_metrics_share_the_shuffle_by_user(spark, data_root, key):
+    """Only counts per arm and day move once the shared frames are stored."""
+    ctx = Q.analysis(spark, f"{data_root}/sf0.001", shared=True)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for frames too large to broadcast
+    try:
+        plan = build_metric(ctx, key)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "Join" in plan
+    assert "hashpartitioning(user_id" not in plan
