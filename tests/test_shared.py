@@ -36,3 +36,9 @@ def test_all_verdicts_equal_single_metric_reports(spark, data_root):
         got = every[every["metric"] == key].reset_index(drop=True)
         assert len(alone) > 0, key
         assert frame_diff(got, alone) is None, key
+
+
+def test_first_visits_are_joined_once_for_all_metrics(spark, data_root):
+    ctx = Q.analysis(spark, f"{data_root}/sf0.001", shared=True)
+    plan = build_metric(ctx, "avg_time_spent")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1
