@@ -8,8 +8,10 @@ same reductions lazily. Both paths must agree row for row.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from splitlens import queries as Q
+from splitlens.operators.metrics.common import chat_items
 from splitlens.operators.registry import METRICS, build_metric, metric_rows, project_rows
 from splitlens.plans import reports as RP
 from tests.conftest import frame_diff
@@ -38,6 +40,16 @@ def test_all_verdicts_equal_single_metric_reports(spark, data_root):
         assert frame_diff(got, alone) is None, key
 
 
+def test_windows_inside_an_analysis_use_its_logs(spark, data_root):
+    whole = Q.analysis(spark, f"{data_root}/sf0.001", shared=True)
+    one = whole.at(whole.windows.where(F.col("experiment_id") == whole.windows.agg(F.min("experiment_id")).first()[0]))
+    assert chat_items(one) is chat_items(whole)
+    assert one.exposures() is whole.exposures()
+    for key in ["avg_chat_rounds", "aov_new_day", "all_retention_d3", "cumulative_ltv"]:
+        every = build_metric(whole, key).join(one.windows.select("experiment_id"), "experiment_id", "left_semi")
+        assert frame_diff(build_metric(one, key).toPandas(), every.toPandas()) is None, key
+
+
 def test_first_visits_are_joined_once_for_all_metrics(spark, data_root):
     ctx = Q.analysis(spark, f"{data_root}/sf0.001", shared=True)
     plan = build_metric(ctx, "avg_time_spent")._jdf.queryExecution().optimizedPlan().toString()
