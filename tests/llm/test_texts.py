@@ -7,10 +7,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from splitlens.llm.encoding import WordEncoder
+from splitlens.llm.encoding import TextEncoder, WordEncoder, text_encoder
 from splitlens.llm.near_dedup import near_duplicates, signatures, without_near_duplicates
 from splitlens.llm.packing import hilbert_index, pack_documents
 from splitlens.llm.pii import KINDS, Field, find_personal_data, fit_field, masked, pattern_spans, personal_spans
@@ -62,6 +63,24 @@ def test_words_encode_like_the_tokenizer():
             assert ids[a:b].tolist() == encoder.whole(word if encoder.marks_ends else " " + word)
 
 
+def test_texts_encode_like_the_tokenizer_and_each_word_once(monkeypatch):
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer_json = file.read()
+    own = Tokenizer.from_str(tokenizer_json)
+    texts = [t for _, t, *_ in made_up_texts()]
+    want = [own.encode(t or "", add_special_tokens=False).ids for t in texts]
+    forgetful = TextEncoder(tokenizer_json, most_words=100)
+    for column in (pa.array(texts), pa.array(["cut off", *texts])[1:], pa.array(texts, pa.large_string())):
+        ids, at = forgetful.encode(column)
+        assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == want
+    encoded = []
+    encode = WordEncoder.encode
+    monkeypatch.setattr(WordEncoder, "encode", lambda self, words: encoded.extend(words) or encode(self, words))
+    for _ in range(2):  # as two tasks of one process do
+        text_encoder(str(tokenizer_json)).encode(pa.array(["again and again", "and once"]))
+    assert sorted(encoded) == ["again", "and", "once"]
+
+
 def test_token_counts_equal_the_tokenizers(docs, none):
     own = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     want = Counter((i, len((t or "").encode()), len(own.encode(t or "", add_special_tokens=False).ids)) for i, t, *_ in made_up_texts())
